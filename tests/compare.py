@@ -32,6 +32,13 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(x) -> bool:
+    try:
+        return bool(pd.isna(x))
+    except (TypeError, ValueError):
+        return False
+
+
 def spark_result(df) -> pd.DataFrame:
     return df.toPandas()
 
@@ -47,8 +54,8 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
     for col in a.columns:
         av, ev = a[col].tolist(), e[col].tolist()
         for i, (x, y) in enumerate(zip(av, ev)):
-            x_null = x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT
-            y_null = y is None or (isinstance(y, float) and math.isnan(y)) or y is pd.NaT
+            x_null = _is_null(x)
+            y_null = _is_null(y)
             if x_null or y_null:
                 assert x_null and y_null, f"{col} row {i}: {x!r} != {y!r}\n{a.iloc[i].to_dict()}"
                 continue

@@ -26,11 +26,11 @@ judged AS (
 ),
 typed AS (
   SELECT seq, p[2] AS area, p[4] AS building, p[6] AS room, p[8] AS sensor,
-    CASE WHEN payload_ok AND json_type(value, '$.temperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    CASE WHEN json_type(value, '$.temperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
          THEN try_cast(json_extract_string(value, '$.temperature')::DOUBLE AS FLOAT) END AS t0,
-    CASE WHEN payload_ok AND json_type(value, '$.humidity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    CASE WHEN json_type(value, '$.humidity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
          THEN try_cast(json_extract_string(value, '$.humidity')::DOUBLE AS FLOAT) END AS h0,
-    CASE WHEN payload_ok AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+    CASE WHEN json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
          THEN try_cast(json_extract_string(value, '$.timestamp') AS BIGINT) END AS stamp,
     timezone('UTC', ingest_ts) AS ingest_ts
   FROM judged WHERE key_ok AND payload_ok
@@ -131,3 +131,187 @@ SELECT horizon, window_start, window_end, area, building, room, count(*) AS read
        avg(humidity::DOUBLE) AS humidity, avg(temperature::DOUBLE) AS temperature
 FROM tagged GROUP BY horizon, window_start, window_end, area, building, room
 """
+
+# Building messages classified by topic; the first matching rule wins.
+CLASSIFIED_CTE_SQL = """
+classified AS (
+  SELECT *, string_split(topic, '/') AS p,
+    CASE WHEN regexp_full_match(topic, 'room/[0-9]+/sensor/[0-9]+/attach') THEN 'attach'
+         WHEN topic = 'sensors/on' THEN 'on'
+         WHEN topic = 'sensors/off' THEN 'off'
+         WHEN topic = 'weather' THEN 'weather'
+         WHEN regexp_full_match(topic, 'room/[^/]+/hvac') THEN 'hvac'
+         WHEN regexp_full_match(topic, 'room/[^/]+/sensor/[^/]+/measure') THEN 'measure'
+         ELSE 'unhandled' END AS kind
+  FROM building_log
+)
+"""
+
+CLASSIFY_MESSAGES_SQL = "WITH " + CLASSIFIED_CTE_SQL + """
+SELECT seq, area, building, kind,
+       CASE WHEN kind IN ('attach', 'hvac', 'measure') THEN p[2] END AS room,
+       CASE WHEN kind IN ('attach', 'measure') THEN p[4] END AS sensor
+FROM classified
+"""
+
+PARSE_COMMANDS_SQL = "WITH " + CLASSIFIED_CTE_SQL + """
+SELECT seq, area, building, kind AS command,
+       CASE WHEN kind = 'attach' THEN p[2] END AS room,
+       CASE WHEN kind = 'attach' THEN p[4] END AS sensor,
+       timezone('UTC', ingest_ts) AS cmd_ts
+FROM classified WHERE kind IN ('attach', 'on', 'off')
+"""
+
+# Weather payloads: both fields must be JSON numbers.
+WEATHER_CTE_SQL = CLASSIFIED_CTE_SQL + """,
+w AS (
+  SELECT seq, area, building, timezone('UTC', ingest_ts) AS ingest_ts, payload,
+    CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT' ELSE false END AS obj
+  FROM classified WHERE kind = 'weather'
+),
+wt AS (
+  SELECT *,
+    coalesce(CASE WHEN obj THEN json_type(payload, '$.humidity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+             AND json_type(payload, '$.tempc') IN ('DOUBLE', 'BIGINT', 'UBIGINT') END, false) AS fields_ok
+  FROM w
+),
+checked AS (
+  SELECT seq, area, building, ingest_ts, obj AND fields_ok AS accepted,
+    CASE WHEN NOT obj THEN 'bad_json' WHEN NOT fields_ok THEN 'bad_field' END AS reason,
+    CASE WHEN obj AND fields_ok THEN json_extract_string(payload, '$.humidity')::DOUBLE END AS humidity,
+    CASE WHEN obj AND fields_ok THEN json_extract_string(payload, '$.tempc')::DOUBLE END AS tempc
+  FROM wt
+)
+"""
+
+VALIDATE_WEATHER_SQL = "WITH " + WEATHER_CTE_SQL + "SELECT * FROM checked"
+
+CURRENT_WEATHER_SQL = "WITH " + WEATHER_CTE_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area, building ORDER BY ingest_ts DESC, seq DESC) AS rn
+  FROM checked WHERE accepted
+)
+SELECT area, building, humidity, tempc, ingest_ts AS as_of, seq FROM ranked WHERE rn = 1
+"""
+
+# HVAC payloads: all three levels must be JSON integers within 32 bits.
+HVAC_CTE_SQL = CLASSIFIED_CTE_SQL + """,
+h AS (
+  SELECT seq, area, building, p[2] AS room, timezone('UTC', ingest_ts) AS ingest_ts, payload,
+    CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT' ELSE false END AS obj
+  FROM classified WHERE kind = 'hvac'
+),
+ht AS (
+  SELECT *,
+    CASE WHEN obj THEN CASE WHEN json_type(payload, '$.heating') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(payload, '$.heating') AS INTEGER) END END AS h0,
+    CASE WHEN obj THEN CASE WHEN json_type(payload, '$.ventilation') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(payload, '$.ventilation') AS INTEGER) END END AS v0,
+    CASE WHEN obj THEN CASE WHEN json_type(payload, '$.cooling') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(payload, '$.cooling') AS INTEGER) END END AS c0
+  FROM h
+),
+checked AS (
+  SELECT seq, area, building, room, ingest_ts,
+    obj AND h0 IS NOT NULL AND v0 IS NOT NULL AND c0 IS NOT NULL AS accepted,
+    CASE WHEN NOT obj THEN 'bad_json'
+         WHEN h0 IS NULL OR v0 IS NULL OR c0 IS NULL THEN 'bad_field' END AS reason,
+    CASE WHEN obj AND h0 IS NOT NULL AND v0 IS NOT NULL AND c0 IS NOT NULL THEN h0 END AS heating,
+    CASE WHEN obj AND h0 IS NOT NULL AND v0 IS NOT NULL AND c0 IS NOT NULL THEN v0 END AS ventilation,
+    CASE WHEN obj AND h0 IS NOT NULL AND v0 IS NOT NULL AND c0 IS NOT NULL THEN c0 END AS cooling
+  FROM ht
+)
+"""
+
+VALIDATE_HVAC_SQL = "WITH " + HVAC_CTE_SQL + "SELECT * FROM checked"
+
+LATEST_ROOM_SETTING_SQL = "WITH " + HVAC_CTE_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area, building, room ORDER BY ingest_ts DESC, seq DESC) AS rn
+  FROM checked WHERE accepted
+)
+SELECT area, building, room, heating, ventilation, cooling, ingest_ts AS as_of, seq
+FROM ranked WHERE rn = 1
+"""
+
+HVAC_SETTING_CHANGES_SQL = "WITH " + HVAC_CTE_SQL + """
+, ordered AS (
+  SELECT *,
+    coalesce(lag(heating) OVER w, 0) AS prev_heating,
+    coalesce(lag(ventilation) OVER w, 0) AS prev_ventilation,
+    coalesce(lag(cooling) OVER w, 0) AS prev_cooling
+  FROM checked WHERE accepted
+  WINDOW w AS (PARTITION BY area, building, room ORDER BY ingest_ts, seq)
+)
+SELECT seq, area, building, room, ingest_ts AS changed_at, heating, ventilation, cooling,
+       prev_heating, prev_ventilation, prev_cooling
+FROM ordered
+WHERE heating <> prev_heating OR ventilation <> prev_ventilation OR cooling <> prev_cooling
+"""
+
+MESSAGE_VOLUME_SQL = "WITH " + CLASSIFIED_CTE_SQL + """
+SELECT area, building, date_trunc('hour', timezone('UTC', ingest_ts)) AS hour_start, kind,
+       count(*) AS messages, coalesce(sum(octet_length(encode(payload))), 0) AS payload_bytes
+FROM classified GROUP BY ALL
+"""
+
+BRIDGE_BUILDING_MEASURES_SQL = """
+SELECT seq, 'area/' || area || '/building/' || building || '/' || topic AS key,
+       payload AS value, timezone('UTC', ingest_ts) AS ingest_ts
+FROM building_log WHERE regexp_full_match(topic, 'room/[^/]+/sensor/[^/]+/measure')
+"""
+
+# Tumbling 5-second room slices.
+ROOM_SLICES_CTE_SQL = READINGS_CTE_SQL + """,
+room_slices AS (
+  SELECT make_timestamp(floor(epoch_us(event_ts) / 5000000)::BIGINT * 5000000) AS slice_start,
+         area, building, room, count(*) AS readings,
+         avg(temperature::DOUBLE) AS temperature, avg(humidity::DOUBLE) AS humidity
+  FROM readings GROUP BY ALL
+)
+"""
+
+ROOM_SLICES_SQL = "WITH " + ROOM_SLICES_CTE_SQL + "SELECT * FROM room_slices"
+
+HVAC_SETTINGS_CTE_SQL = ROOM_SLICES_CTE_SQL + """,
+raw_levels AS (
+  SELECT *,
+    CASE WHEN temperature IS NOT NULL THEN least(floor(greatest(19 - temperature, 0)), 2147483647)::INTEGER END AS h,
+    CASE WHEN temperature IS NOT NULL THEN least(floor(greatest(temperature - 25, 0)), 2147483647)::INTEGER END AS c,
+    CASE WHEN humidity IS NOT NULL THEN least(floor(greatest(humidity - 50, 0)), 2147483647)::INTEGER END AS v
+  FROM room_slices
+),
+hvac_settings AS (
+  SELECT slice_start, area, building, room,
+    coalesce(last_value(h IGNORE NULLS) OVER w, 0) AS heating,
+    coalesce(last_value(c IGNORE NULLS) OVER w, 0) AS cooling,
+    coalesce(last_value(v IGNORE NULLS) OVER w, 0) AS ventilation
+  FROM raw_levels
+  WINDOW w AS (PARTITION BY area, building, room ORDER BY slice_start
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+"""
+
+HVAC_SETTINGS_SQL = "WITH " + HVAC_SETTINGS_CTE_SQL + "SELECT * FROM hvac_settings"
+
+HVAC_MESSAGES_SQL = "WITH " + HVAC_SETTINGS_CTE_SQL + """
+SELECT area, building, 'room/' || room || '/hvac' AS topic,
+       '{"heating":' || heating || ',"ventilation":' || ventilation || ',"cooling":' || cooling || '}' AS payload,
+       slice_start + INTERVAL 5 SECOND AS publish_ts
+FROM hvac_settings
+"""
+
+COMFORT_COMPLIANCE_SQL = "WITH " + ROOM_SLICES_CTE_SQL + """
+SELECT area, building, room, slice_start::DATE AS day, count(*) AS slices,
+       count(*) FILTER (WHERE temperature BETWEEN 19 AND 25 AND humidity <= 50) AS in_range,
+       (count(*) FILTER (WHERE temperature BETWEEN 19 AND 25 AND humidity <= 50)) / count(*) AS share
+FROM room_slices WHERE temperature IS NOT NULL AND humidity IS NOT NULL
+GROUP BY ALL
+"""
+
+HVAC_LEVEL_SECONDS_SQL = "WITH " + HVAC_SETTINGS_CTE_SQL + """
+SELECT area, building, room, slice_start::DATE AS day, count(*) AS slices,
+       (sum(heating) * 5)::BIGINT AS heating_seconds, (sum(cooling) * 5)::BIGINT AS cooling_seconds,
+       (sum(ventilation) * 5)::BIGINT AS ventilation_seconds
+FROM hvac_settings GROUP BY ALL
+"""
