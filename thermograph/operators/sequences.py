@@ -59,3 +59,23 @@ def fill_forward(df: DataFrame, keys: list[str], order: list[str], values: list[
     return joined.select(
         *df.columns,
         *[F.coalesce(F.col(f"_in_{v}"), F.col(f"_carry_{v}")).alias(f"{v}{suffix}") for v in values])
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, chunk: str,
+                inclusive: bool = True, name: str | None = None) -> DataFrame:
+    """Add the running maximum of ``value`` along ``order`` per key, chunk by chunk.
+
+    Same plan as ``fill_forward``: a window per ``(key, chunk)``, one small row
+    per chunk with its maximum, and a carry of the earlier chunks' maximum. With
+    no ``keys`` the carry runs over the small per-chunk table only.
+    """
+    name = name or f"{value}_max"
+    part = keys + [chunk]
+    frame = (Window.partitionBy(*part).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    local = df.select("*", F.max(value).over(frame).alias("_in_max"))
+    chunk_max = df.groupBy(*part).agg(F.max(value).alias("_end_max"))
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunk_max.select(*part, F.max("_end_max").over(earlier).alias("_carry_max"))
+    joined = local.join(carried, on=part, how="left")
+    return joined.select(*df.columns, F.greatest("_in_max", "_carry_max").alias(name))

@@ -315,3 +315,107 @@ SELECT area, building, room, slice_start::DATE AS day, count(*) AS slices,
        (sum(ventilation) * 5)::BIGINT AS ventilation_seconds
 FROM hvac_settings GROUP BY ALL
 """
+
+# Latest valid weather per building at each reading (ties at one instant go to the greatest seq).
+WEATHER_ASOF_SQL = "WITH " + READINGS_CTE_SQL + ", " + WEATHER_CTE_SQL + """,
+wx AS (
+  SELECT area, building, ingest_ts, arg_max(seq, seq) AS seq, arg_max(humidity, seq) AS humidity,
+         arg_max(tempc, seq) AS tempc
+  FROM checked WHERE accepted GROUP BY area, building, ingest_ts
+)
+SELECT r.seq, r.area, r.building, r.room, r.sensor, r.event_ts,
+       coalesce(wx.humidity, 50) AS out_humidity, coalesce(wx.tempc, 22) AS out_tempc,
+       wx.seq AS weather_seq
+FROM readings r ASOF LEFT JOIN wx
+  ON r.area = wx.area AND r.building = wx.building AND r.event_ts >= wx.ingest_ts
+"""
+
+HVAC_ASOF_SQL = "WITH " + READINGS_CTE_SQL + ", " + HVAC_CTE_SQL + """,
+hx AS (
+  SELECT area, building, room, ingest_ts, arg_max(seq, seq) AS seq, arg_max(heating, seq) AS heating,
+         arg_max(ventilation, seq) AS ventilation, arg_max(cooling, seq) AS cooling
+  FROM checked WHERE accepted GROUP BY area, building, room, ingest_ts
+)
+SELECT r.seq, r.area, r.building, r.room, r.sensor, r.event_ts,
+       coalesce(hx.heating, 0) AS heating, coalesce(hx.ventilation, 0) AS ventilation,
+       coalesce(hx.cooling, 0) AS cooling, hx.seq AS setting_seq
+FROM readings r ASOF LEFT JOIN hx
+  ON r.area = hx.area AND r.building = hx.building AND r.room = hx.room AND r.event_ts >= hx.ingest_ts
+"""
+
+BUILDING_DAILY_SUMMARY_SQL = "WITH " + READINGS_CTE_SQL + """
+SELECT area, building, event_ts::DATE AS day, count(*) AS readings,
+       count(DISTINCT sensor) AS sensors, count(DISTINCT room) AS rooms,
+       min(temperature::DOUBLE) AS min_temperature, max(temperature::DOUBLE) AS max_temperature,
+       avg(temperature::DOUBLE) AS mean_temperature,
+       min(humidity::DOUBLE) AS min_humidity, max(humidity::DOUBLE) AS max_humidity,
+       avg(humidity::DOUBLE) AS mean_humidity
+FROM readings GROUP BY ALL
+"""
+
+EVENT_TIME_OUTLIERS_SQL = "WITH " + READINGS_CTE_SQL + """
+SELECT seq, area, building, room, sensor, event_ts, ingest_ts,
+       (epoch_us(event_ts) - epoch_us(ingest_ts)) / 1e6 AS skew_seconds
+FROM readings WHERE device_time AND abs(epoch_us(event_ts) - epoch_us(ingest_ts)) > 3600e6
+"""
+
+LATE_ROWS_SQL = "WITH " + READINGS_CTE_SQL + """,
+kept AS (SELECT * FROM readings WHERE epoch_us(event_ts) - epoch_us(ingest_ts) <= 3600e6),
+arrivals AS (SELECT ingest_ts, max(event_ts) AS latest FROM kept GROUP BY ingest_ts),
+marks AS (
+  SELECT ingest_ts, max(latest) OVER (ORDER BY ingest_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         - INTERVAL 1 HOUR AS watermark
+  FROM arrivals
+)
+SELECT k.seq, k.area, k.building, k.room, k.sensor, k.event_ts, k.ingest_ts, m.watermark,
+       (epoch_us(m.watermark) - epoch_us(k.event_ts)) / 1e6 AS behind_seconds
+FROM kept k JOIN marks m USING (ingest_ts) WHERE k.event_ts < m.watermark
+"""
+
+REDELIVERY_CANDIDATES_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (seq) seq, key, value, timezone('UTC', ingest_ts) AS ingest_ts
+  FROM measure_log WHERE key IS NOT NULL ORDER BY seq
+), o AS (
+  SELECT seq, lag(seq) OVER w AS original_seq, lag(ingest_ts) OVER w AS prev_ts, ingest_ts
+  FROM m WINDOW w AS (PARTITION BY key, value ORDER BY ingest_ts, seq)
+)
+SELECT seq, original_seq, (epoch_us(ingest_ts) - epoch_us(prev_ts)) / 1e6 AS delay_seconds
+FROM o WHERE original_seq IS NOT NULL AND epoch_us(ingest_ts) - epoch_us(prev_ts) <= 10e6
+"""
+
+STUCK_SENSORS_SQL = "WITH " + READINGS_CTE_SQL + """,
+o AS (
+  SELECT *, lag(temperature) OVER w AS pt, lag(humidity) OVER w AS ph
+  FROM readings WINDOW w AS (PARTITION BY area, building, sensor ORDER BY event_ts, seq)
+),
+f AS (
+  SELECT *, CASE WHEN temperature IS NOT NULL AND humidity IS NOT NULL
+                  AND pt IS NOT DISTINCT FROM temperature AND ph IS NOT DISTINCT FROM humidity
+                 THEN 0 ELSE 1 END AS starts
+  FROM o
+),
+g AS (
+  SELECT *, sum(starts) OVER (PARTITION BY area, building, sensor ORDER BY event_ts, seq) AS run
+  FROM f
+)
+SELECT area, building, sensor, min(event_ts) AS run_start, max(event_ts) AS run_end,
+       count(*) AS readings, any_value(temperature) AS temperature, any_value(humidity) AS humidity
+FROM g WHERE temperature IS NOT NULL AND humidity IS NOT NULL
+GROUP BY area, building, sensor, run HAVING count(*) >= 12
+"""
+
+SENSOR_DISCONNECTS_SQL = """
+WITH e AS (
+  SELECT *, timezone('UTC', event_ts) AS ts,
+         lag(event) OVER (PARTITION BY area, building, client_id ORDER BY event_ts, seq) AS prev
+  FROM connection_log
+), c AS (
+  SELECT d.area, d.building, d.client_id, d.sensor, d.reason, d.ts AS disconnected_at,
+         (SELECT min(x.ts) FROM e x WHERE x.area = d.area AND x.building = d.building
+            AND x.client_id = d.client_id AND x.event = 'connect'
+            AND (x.event_ts > d.event_ts OR (x.event_ts = d.event_ts AND x.seq > d.seq))) AS reconnected_at
+  FROM e d WHERE d.event = 'disconnect' AND coalesce(d.prev, '') <> 'disconnect'
+)
+SELECT *, (epoch_us(reconnected_at) - epoch_us(disconnected_at)) / 1e6 AS offline_seconds FROM c
+"""
