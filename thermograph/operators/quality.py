@@ -76,15 +76,18 @@ def clock_outliers(readings: DataFrame, limit_seconds: float = 3600.0) -> DataFr
 
 
 def arrival_watermarks(readings: DataFrame, delay_seconds: int = 3600,
-                       max_ahead_seconds: int = 3600, chunk_seconds: int = 600) -> DataFrame:
+                       max_ahead_seconds: int = 3600, chunk_seconds: int = 600,
+                       seen_before=None) -> DataFrame:
     """Each counted reading with the event-time watermark in force when it arrived.
 
     Arrivals are ordered by ``ingest_ts``; rows with equal ``ingest_ts`` arrive
     together. Readings stamped more than ``max_ahead_seconds`` after their
     arrival are left out. The watermark at an arrival is the greatest event time
-    of earlier arrivals minus ``delay_seconds`` (null before the first). The
-    running maximum is taken over one row per arrival instant, chunked by
-    arrival time, so no single task sees the whole feed.
+    of earlier arrivals minus ``delay_seconds`` (null before the first).
+    ``seen_before`` is the greatest event time of arrivals already processed
+    (a previous micro-batch), if any. The running maximum is taken over one row
+    per arrival instant, chunked by arrival time, so no single task sees the
+    whole feed.
     """
     ahead = seconds_between(F.col("event_ts"), F.col("ingest_ts"))
     kept = readings.where(ahead <= max_ahead_seconds)
@@ -92,7 +95,10 @@ def arrival_watermarks(readings: DataFrame, delay_seconds: int = 3600,
                 .withColumn("_chunk", time_chunk(F.col("ingest_ts"), chunk_seconds)))
     marks = running_max(arrivals, [], ["ingest_ts"], "_latest", "_chunk", inclusive=False,
                         name="_seen")
-    marks = marks.select("ingest_ts", (F.col("_seen") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+    seen = F.col("_seen")
+    if seen_before is not None:
+        seen = F.greatest(seen, F.lit(seen_before).cast("timestamp"))
+    marks = marks.select("ingest_ts", (seen - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
                          .alias("watermark"))
     return kept.join(marks, on="ingest_ts", how="left")
 

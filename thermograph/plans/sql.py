@@ -419,3 +419,77 @@ WITH e AS (
 )
 SELECT *, (epoch_us(reconnected_at) - epoch_us(disconnected_at)) / 1e6 AS offline_seconds FROM c
 """
+
+
+def arrival_windows_sql(keys: list[str], size: int, slide: int, delay_seconds: int = 3600,
+                        max_ahead_seconds: int = 3600) -> str:
+    """Reading-window pairs with the watermark in force at each reading's arrival."""
+    key_list = ", ".join(keys)
+    return "WITH " + READINGS_CTE_SQL + f""",
+kept AS (SELECT * FROM readings WHERE epoch_us(event_ts) - epoch_us(ingest_ts) <= {max_ahead_seconds}e6),
+arrivals AS (SELECT ingest_ts, max(event_ts) AS latest FROM kept GROUP BY ingest_ts),
+marks AS (
+  SELECT ingest_ts, max(latest) OVER (ORDER BY ingest_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         - INTERVAL {delay_seconds} SECOND AS watermark
+  FROM arrivals
+),
+pairs AS (
+  SELECT k.seq, {', '.join('k.' + c for c in keys)}, k.humidity, k.temperature, m.watermark,
+         (floor(epoch_us(k.event_ts) / {slide * 1_000_000})::BIGINT - i) * {slide} AS window_start
+  FROM kept k JOIN marks m USING (ingest_ts) CROSS JOIN range({size // slide}) t(i)
+),
+window_pairs AS (
+  SELECT *, watermark IS NULL OR make_timestamp((window_start + {size}) * 1000000) > watermark AS counted
+  FROM pairs
+)
+"""
+
+
+def stream_window_sql(keys: list[str], size: int, slide: int, delay_seconds: int = 3600) -> str:
+    key_list = ", ".join(keys)
+    return arrival_windows_sql(keys, size, slide, delay_seconds) + f"""
+SELECT window_start, window_start + {size} AS window_end, {key_list},
+       avg(humidity::DOUBLE) AS humidity, avg(temperature::DOUBLE) AS temperature
+FROM window_pairs WHERE counted GROUP BY window_start, {key_list}
+"""
+
+
+STREAM_WINDOW_MEANS_SQL = stream_window_sql(["area", "building", "room"], 10, 2)
+
+STREAM_LATE_DATA_SQL = arrival_windows_sql(["area", "building", "room"], 10, 2) + """
+SELECT seq, area, building, room, window_start FROM window_pairs WHERE NOT counted
+"""
+
+WINDOW_ANALYSIS_SQL = " UNION ALL ".join(
+    f"SELECT '{level}' AS level, '{horizon}' AS horizon, window_start, window_end, area, building, "
+    f"{'room' if level == 'room' else 'NULL::VARCHAR AS room'}, humidity, temperature FROM ("
+    + stream_window_sql(keys, size, slide) + ")"
+    for level, keys in (("room", ["area", "building", "room"]), ("building", ["area", "building"]))
+    for horizon, size, slide in (("hourly", 10, 2), ("daily", 60, 10), ("weekly", 600, 60)))
+
+STREAM_ROOM_SLICES_CTE_SQL = arrival_windows_sql(["area", "building", "room"], 5, 5, 10) + """,
+stream_slices AS (
+  SELECT make_timestamp(window_start * 1000000) AS slice_start, area, building, room, count(*) AS readings,
+         avg(temperature::DOUBLE) AS temperature, avg(humidity::DOUBLE) AS humidity
+  FROM window_pairs WHERE counted GROUP BY ALL
+)
+"""
+
+STREAM_ROOM_SLICES_SQL = STREAM_ROOM_SLICES_CTE_SQL + "SELECT * FROM stream_slices"
+
+STREAM_HVAC_SQL = STREAM_ROOM_SLICES_CTE_SQL + """,
+raw_levels AS (
+  SELECT *,
+    CASE WHEN temperature IS NOT NULL THEN least(floor(greatest(19 - temperature, 0)), 2147483647)::INTEGER END AS h,
+    CASE WHEN temperature IS NOT NULL THEN least(floor(greatest(temperature - 25, 0)), 2147483647)::INTEGER END AS c,
+    CASE WHEN humidity IS NOT NULL THEN least(floor(greatest(humidity - 50, 0)), 2147483647)::INTEGER END AS v
+  FROM stream_slices
+)
+SELECT slice_start, area, building, room,
+  coalesce(last_value(h IGNORE NULLS) OVER w, 0) AS heating,
+  coalesce(last_value(c IGNORE NULLS) OVER w, 0) AS cooling,
+  coalesce(last_value(v IGNORE NULLS) OVER w, 0) AS ventilation
+FROM raw_levels
+WINDOW w AS (PARTITION BY area, building, room ORDER BY slice_start
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
