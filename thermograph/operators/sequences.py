@@ -33,6 +33,11 @@ def time_chunk(ts: Column, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
     return epoch_floor(ts, seconds)
 
 
+def seq_chunk(seq: Column, size: int = 100_000) -> Column:
+    """Chunk number of a sequence number: consecutive blocks of ``size`` values."""
+    return F.floor(seq / F.lit(size)).cast("long")
+
+
 def fill_forward(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                  chunk: str, inclusive: bool = True, suffix: str = "_last") -> DataFrame:
     """Add ``{value}{suffix}``: the latest non-null value of the key up to each row.

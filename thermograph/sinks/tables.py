@@ -46,8 +46,10 @@ def merge_on_key(spark: SparkSession, batch: DataFrame, path: str, key: str, par
     if existing is None:
         overwrite_partitions(batch, path, [partition_col])
         return
-    touched = batch.select(partition_col).distinct()
-    current = existing.join(F.broadcast(touched), on=partition_col, how="left_semi")
+    # The batch's partition values (a few days) select the partitions to rewrite;
+    # a literal list lets the scan prune every other partition.
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    current = existing.where(F.col(partition_col).isin(touched))
     merged = current.unionByName(batch.select(*existing.columns)).dropDuplicates([key])
     overwrite_partitions(merged.checkpoint(eager=True), path, [partition_col])
 

@@ -79,3 +79,135 @@ def run_controller(spark: SparkSession, feed_folder: str, pattern: str | None, r
     if flush:
         sink.flush(spark, 1 << 40)
     return sink.settings(spark)
+
+
+class CorrectingControllerSink:
+    """The room controller over a building's local measure traffic, re-issuing settings for late data.
+
+    Every reading counts, however late. A slice's setting is published when
+    the watermark (newest event time minus the delay) passes the slice's end.
+    When a reading arrives for a slice already published, the room's settings
+    are recomputed from that slice up to the watermark and published again, so
+    the latest setting per slice always reflects every reading received. Slice
+    sums, settings and the watermark are kept per micro-batch under ``root``.
+    """
+
+    def __init__(self, root: str, delay_seconds: int = 10, limits: L.ComfortLimits = L.DEFAULT_LIMITS):
+        self.root = root.rstrip("/")
+        self.delay = delay_seconds
+        self.limits = limits
+
+    def _seen_before(self, spark: SparkSession, batch_id: int | None = None):
+        meta = _read_or_none(spark, f"{self.root}/meta")
+        if meta is None:
+            return None
+        if batch_id is not None:
+            meta = meta.where(F.col("batch_id") < batch_id)
+        return meta.agg(F.max("max_event_us")).first()[0]
+
+    def _mark(self, seen_us):
+        return None if seen_us is None else (seen_us - self.delay * 1_000_000) // 1_000_000
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        from thermograph.operators import decode, messages, slices
+        spark = batch.sparkSession
+        feed = messages.bridge_measures(batch)
+        records = decode.classify_records(feed)
+        rejects = (records.where(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS)
+                   .withColumn("batch_id", F.lit(batch_id)))
+        _write_partition(rejects, f"{self.root}/rejects", ["batch_id"])
+        readings = records.where(F.col("reason").isNull()).select(*decode.READING_COLUMNS)
+        sums = slices.tumbling_slice_sums(readings).withColumn("batch_id", F.lit(batch_id)).persist()
+        _write_partition(sums, f"{self.root}/slices", ["batch_id"])
+        seen = self._seen_before(spark, batch_id)
+        latest = readings.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        seen_now = max([v for v in (seen, latest) if v is not None], default=None)
+        before, now = self._mark(seen), self._mark(seen_now)
+        if before is None:
+            late = None
+        else:
+            late = (sums.where(F.col("pane") + F.lit(5) <= F.lit(before))
+                    .groupBy(*ROOM_KEYS).agg(F.min("pane").alias("from_pane")))
+        if now is not None:
+            self._publish(spark, batch_id, before, now, late)
+        meta = spark.createDataFrame([(seen_now, batch_id)], "max_event_us long, batch_id long")
+        _write_partition(meta, f"{self.root}/meta", ["batch_id"])
+        sums.unpersist()
+
+    def _publish(self, spark: SparkSession, batch_id: int, before, now, late) -> None:
+        """Publish slices closed since ``before`` up to ``now`` (both watermark seconds; ``now``
+        None means every slice), plus the slices of late rooms from their first late slice."""
+        stored = _read_or_none(spark, f"{self.root}/slices")
+        if stored is None:
+            return
+        merged = stored.drop("batch_id").groupBy(*ROOM_KEYS, "pane").agg(
+            *[F.sum(c).alias(c) for c in ("readings", "sum_humidity", "n_humidity",
+                                          "sum_temperature", "n_temperature")])
+        end = F.col("pane") + F.lit(5)
+        fresh = end > F.lit(before) if before is not None else F.lit(True)
+        if late is not None:
+            merged = merged.join(late, on=ROOM_KEYS, how="left")
+            fresh = fresh | (F.col("from_pane").isNotNull() & (F.col("pane") >= F.col("from_pane")))
+        else:
+            merged = merged.withColumn("from_pane", F.lit(None).cast("long"))
+        due = merged.where(fresh & ((end <= F.lit(now)) if now is not None else F.lit(True)))
+        closed = due.select(F.timestamp_seconds("pane").alias("slice_start"), *ROOM_KEYS, *means(due))
+        raw = closed.select(
+            "slice_start", *ROOM_KEYS, F.lit(False).alias("_seed"),
+            L.heating(F.col("temperature"), self.limits).alias("_heating"),
+            L.cooling(F.col("temperature"), self.limits).alias("_cooling"),
+            L.ventilation(F.col("humidity"), self.limits).alias("_ventilation"))
+        previous = _read_or_none(spark, f"{self.root}/settings")
+        if previous is not None:
+            current = (previous.where(F.col("batch_id") < batch_id)
+                       .groupBy(*ROOM_KEYS, "slice_start")
+                       .agg(F.max_by(F.struct(*LEVELS), "batch_id").alias("_l")))
+            starts = due.groupBy(*ROOM_KEYS).agg(F.min("pane").alias("_first"))
+            current = current.join(starts, on=ROOM_KEYS, how="inner").where(
+                F.col("slice_start") < F.timestamp_seconds("_first"))
+            seeds = (current.groupBy(*ROOM_KEYS)
+                     .agg(F.max_by(F.struct("slice_start", "_l"), "slice_start").alias("_p"))
+                     .select(F.col("_p.slice_start").alias("slice_start"), *ROOM_KEYS,
+                             F.lit(True).alias("_seed"),
+                             *[F.col(f"_p._l.{lvl}").alias(f"_{lvl}") for lvl in LEVELS]))
+            raw = raw.unionByName(seeds)
+        raw = raw.withColumn("_chunk", time_chunk(F.col("slice_start"), 86400))
+        held = fill_forward(raw, ROOM_KEYS, ["slice_start", "_seed"], [f"_{lvl}" for lvl in LEVELS], "_chunk")
+        settings = (held.where(~F.col("_seed"))
+                    .select("slice_start", *ROOM_KEYS,
+                            *[F.coalesce(F.col(f"_{lvl}_last"), F.lit(0)).alias(lvl) for lvl in LEVELS])
+                    .withColumn("batch_id", F.lit(batch_id)))
+        _write_partition(settings, f"{self.root}/settings", ["batch_id"])
+
+    def flush(self, spark: SparkSession, batch_id: int) -> None:
+        """Publish every slice not yet published, as when the feed has ended for good."""
+        self._publish(spark, batch_id, self._mark(self._seen_before(spark)), None, None)
+
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """The latest published setting of every slice, as controller messages."""
+        from thermograph.operators import hvac
+        settings = (spark.read.parquet(f"{self.root}/settings")
+                    .groupBy(*ROOM_KEYS, "slice_start")
+                    .agg(F.max_by(F.struct(*LEVELS), "batch_id").alias("_l"))
+                    .select("slice_start", *ROOM_KEYS, *[F.col(f"_l.{lvl}").alias(lvl) for lvl in LEVELS]))
+        return hvac.messages(settings)
+
+
+def run_room_controller(spark: SparkSession, folder: str, root: str, delay_seconds: int = 10,
+                        pattern: str | None = "building_log.parquet", flush: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the controller over a building log folder and return its final settings messages."""
+    from thermograph.sources.tables import BUILDING_LOG_SCHEMA
+    sink = CorrectingControllerSink(root, delay_seconds)
+    reader = spark.readStream.schema(BUILDING_LOG_SCHEMA)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    query = (reader.parquet(folder).writeStream.queryName("room_hvac_controller")
+             .foreachBatch(sink.process).option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start())
+    await_outputs(spark, [(query, sink)])
+    if flush:
+        sink.flush(spark, 1 << 40)
+    return sink.messages(spark)
