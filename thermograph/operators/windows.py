@@ -108,36 +108,45 @@ def window_means(readings: DataFrame, keys: list[str], size: int, slide: int,
         *keys, *extra, *means(sums))
 
 
+def _window_target(level: str, horizon: str, last_start: Column, slide: int, size: int,
+                   building: Column, room: Column):
+    """The i-th window of a pane at one level and horizon, as a struct."""
+    def target(i: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), F.lit(horizon).alias("horizon"),
+                        (last_start - i.cast("long") * F.lit(slide)).alias("window_start"),
+                        F.lit(size).cast("long").alias("size"), building.alias("building"), room.alias("room"))
+    return target
+
+
 def all_levels(readings: DataFrame) -> DataFrame:
     """All nine windowed means (three horizons by room, building and area) in one table.
 
-    One aggregation over the readings produces 2-second room panes; 10- and
-    60-second panes are regrouped from them, and building and area panes from the
-    room panes, so the readings are scanned and shuffled once. Building and area
-    keys not in the level are null.
+    One aggregation turns the readings into 2-second room panes. Every pane
+    then lies wholly inside each window of every horizon that overlaps it (2
+    divides every slide), so each pane row is copied once per (level, horizon,
+    window) it belongs to and a single second aggregation adds them up: two
+    shuffles in all, and the copying happens map-side on already reduced rows.
+    Keys not in a level are null.
     """
-    room_2s = reading_panes(readings, ROOM_KEYS, 2)
-    panes_by_horizon = {"hourly": (room_2s, 2)}
-    room_10s = coarsen(room_2s, ROOM_KEYS, 10)
-    panes_by_horizon["daily"] = (room_10s, 10)
-    panes_by_horizon["weekly"] = (coarsen(room_10s, ROOM_KEYS, 60), 60)
-    parts = []
-    for horizon, (room_panes, pane) in panes_by_horizon.items():
-        size, slide = HORIZONS[horizon]
-        for level, keys in LEVEL_KEYS.items():
-            level_panes = room_panes if level == "room" else coarsen(room_panes, keys, pane)
-            sums = sliding_sums(level_panes, keys, size, slide, pane)
-            parts.append(sums.select(
-                F.lit(level).alias("level"), F.lit(horizon).alias("horizon"),
-                "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
-                "area",
-                (F.col("building") if "building" in keys else F.lit(None).cast("string")).alias("building"),
-                (F.col("room") if "room" in keys else F.lit(None).cast("string")).alias("room"),
-                "readings", *means(sums)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pane = 2
+    panes = reading_panes(readings, ROOM_KEYS, pane)
+    targets = []
+    for horizon, (size, slide) in HORIZONS.items():
+        copies = -(-size // slide)
+        last_start = F.floor(F.col("pane") / slide).cast("long") * F.lit(slide)
+        for level in LEVEL_KEYS:
+            building = F.col("building") if level != "area" else F.lit(None).cast("string")
+            room = F.col("room") if level == "room" else F.lit(None).cast("string")
+            targets.append(F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
+                                       _window_target(level, horizon, last_start, slide, size, building, room)))
+    expanded = panes.select("area", *SUM_COLUMNS, "pane", F.explode(F.flatten(F.array(*targets))).alias("_t"))
+    expanded = expanded.where(F.col("_t.window_start") + F.col("_t.size") >= F.col("pane") + F.lit(pane))
+    sums = (expanded.groupBy(F.col("_t.level").alias("level"), F.col("_t.horizon").alias("horizon"),
+                             F.col("_t.window_start").alias("window_start"), F.col("_t.size").alias("size"),
+                             "area", F.col("_t.building").alias("building"), F.col("_t.room").alias("room"))
+            .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS]))
+    return sums.select("level", "horizon", "window_start", (F.col("window_start") + F.col("size")).alias("window_end"),
+                       "area", "building", "room", "readings", *means(sums))
 
 
 def calendar_windows(readings: DataFrame, keys: list[str] = ROOM_KEYS) -> DataFrame:
