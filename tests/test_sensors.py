@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +158,108 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,statement,keys", SQL_CASES, ids=lambda x: getattr(x, "__name__", None))
 def test_matches_sql(spark, sf_mid, job, statement, keys):
     assert_same(spark_result(job(spark, sf_mid)), duckdb_result(sf_mid, statement), keys)
+
+
+MORE_SQL = [
+    (enrich.expected_readings, sql.EXPECTED_READINGS_SQL, ["seq"]),
+    (enrich.residual_summary, sql.RESIDUAL_SUMMARY_SQL, ["area", "building", "sensor"]),
+    (enrich.indoor_outdoor_delta, sql.INDOOR_OUTDOOR_DELTA_SQL, ["area", "building", "hour_start"]),
+    (enrich.hvac_response, sql.HVAC_RESPONSE_SQL, ["area", "building", "room", "heating", "cooling", "ventilation"]),
+    (jobs.sensor_commands_fanout, sql.SENSOR_COMMANDS_FANOUT_SQL, ["seq", "sensor"]),
+]
+
+
+@pytest.mark.parametrize("job,statement,keys", MORE_SQL, ids=lambda x: getattr(x, "__name__", None))
+def test_more_match_sql(spark, sf_mid, job, statement, keys):
+    assert_same(spark_result(job(spark, sf_mid)), duckdb_result(sf_mid, statement), keys)
+
+
+def test_decode_zero_default_matches_sql(spark, sf_mid):
+    from thermograph.plans import readings
+    assert_same(spark_result(readings.decode_zero_default(spark, sf_mid)),
+                duckdb_result(sf_mid, sql.DECODE_ZERO_DEFAULT_SQL), ["seq"])
+
+
+def _history_rows(spark, sf):
+    return [r.asDict() for r in jobs.sensor_history(spark, sf).collect()]
+
+
+def test_moves_uptime_and_hourly_counts_by_brute_force(spark, sf_mid):
+    import datetime as dt
+    import pandas as pd
+    hist = pd.DataFrame(_history_rows(spark, sf_mid)).sort_values(["area", "building", "sensor", "valid_from"])
+    # Room moves: consecutive intervals of a sensor whose room changes.
+    want_moves = set()
+    for key, g in hist.groupby(["area", "building", "sensor"]):
+        prev = None
+        for _, r in g.iterrows():
+            if prev is None or r.room != prev:
+                want_moves.add((*key, r.valid_from, prev, r.room))
+            prev = r.room
+    got_moves = {(r.area, r.building, r.sensor, pd.Timestamp(r.moved_at), r.from_room, r.to_room)
+                 for r in jobs.sensor_room_moves(spark, sf_mid).collect()}
+    assert got_moves == {(a, b, s, pd.Timestamp(t), f, to) for a, b, s, t, f, to in want_moves}
+    # Hourly switched-on sensors per room.
+    end = spark.read.parquet(f"{sf_mid}/building_log.parquet").agg(F.max("ingest_ts")).first()[0]
+    on = hist[hist.is_on].copy()
+    on["until"] = on.valid_to.fillna(pd.Timestamp(end))
+    per_hour = defaultdict(lambda: [set(), 0.0])
+    per_day = defaultdict(float)
+    for _, r in on.iterrows():
+        t = r.valid_from
+        while t < r.until:
+            hour = t.floor("h")
+            nxt = min(r.until, hour + dt.timedelta(hours=1))
+            cell = per_hour[(r.area, r.building, r.room, hour)]
+            cell[0].add(r.sensor)
+            cell[1] += (nxt - t).total_seconds()
+            per_day[(r.area, r.building, r.sensor, t.date())] += (nxt - t).total_seconds()
+            t = nxt
+    got = {(r.area, r.building, r.room, pd.Timestamp(r.hour_start)): (r.sensors, r.on_seconds)
+           for r in jobs.active_sensors_per_room(spark, sf_mid).collect()}
+    want = {k: (len(v[0]), v[1]) for k, v in per_hour.items() if v[1] > 0}
+    assert set(got) == set(want)
+    for k, (n, secs) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - secs) < 1e-6
+    uptime = {(r.area, r.building, r.sensor, r.day): r for r in jobs.sensor_uptime(spark, sf_mid).collect()}
+    for k, secs in per_day.items():
+        if secs > 0:
+            assert abs(uptime[k].on_seconds - secs) < 1e-6
+
+
+def test_silences_by_brute_force(spark, sf_mid):
+    import pandas as pd
+    hist = pd.DataFrame(_history_rows(spark, sf_mid))
+    end = pd.Timestamp(spark.read.parquet(f"{sf_mid}/building_log.parquet").agg(F.max("ingest_ts")).first()[0])
+    active = jobs.active_readings(spark, sf_mid).select("area", "building", "sensor", "event_ts").toPandas()
+    want = set()
+    for _, iv in hist[hist.is_on].iterrows():
+        until = iv.valid_to if not pd.isna(iv.valid_to) else end
+        pts = active[(active.area == iv.area) & (active.building == iv.building) & (active.sensor == iv.sensor)
+                     & (active.event_ts >= iv.valid_from) & (active.event_ts < until)].event_ts.tolist()
+        pts = sorted([iv.valid_from, *pts, until])
+        for a, b in zip(pts, pts[1:]):
+            if (b - a).total_seconds() > 60:
+                want.add((iv.area, iv.building, iv.sensor, pd.Timestamp(a), pd.Timestamp(b)))
+    got = {(r.area, r.building, r.sensor, pd.Timestamp(r.gap_start), pd.Timestamp(r.gap_end))
+           for r in jobs.silent_sensors(spark, sf_mid).collect()}
+    assert got == want
+
+
+def test_anchored_settings_follow_the_same_rule(spark, sf_mid):
+    from thermograph.plans import control
+    anchored = control.room_slices_anchored(spark, sf_mid).orderBy("slice_start").collect()
+    state, want = {}, {}
+    for r in anchored:
+        key = (r.area, r.building, r.room)
+        h, c, v = state.get(key, (0, 0, 0))
+        if r.temperature is not None:
+            h = min(int(np.floor(max(19 - r.temperature, 0))), 2147483647)
+            c = min(int(np.floor(max(r.temperature - 25, 0))), 2147483647)
+        if r.humidity is not None:
+            v = min(int(np.floor(max(r.humidity - 50, 0))), 2147483647)
+        state[key] = (h, c, v)
+        want[(*key, r.slice_start)] = (h, c, v)
+    got = {(r.area, r.building, r.room, r.slice_start): (r.heating, r.cooling, r.ventilation)
+           for r in control.hvac_settings_anchored(spark, sf_mid).collect()}
+    assert got == want

@@ -76,7 +76,7 @@ def clock_outliers(readings: DataFrame, limit_seconds: float = 3600.0) -> DataFr
 
 
 def arrival_watermarks(readings: DataFrame, delay_seconds: int = 3600,
-                       max_ahead_seconds: int = 3600, chunk_seconds: int = 600,
+                       max_ahead_seconds: int = 3600, chunk_seconds: int = 10,
                        seen_before=None) -> DataFrame:
     """Each counted reading with the event-time watermark in force when it arrived.
 

@@ -14,8 +14,9 @@ A. per ``(room, chunk)``: every distinct reading time points to the first time
    a slice start visits the slice starts. Only the times in the first five
    seconds of the chunk (and the first one after) can begin the chunk's first
    slice, so for each of them the last slice start inside the chunk is kept;
-B. per room, over that small table (a few rows per chunk), the chunks are
-   chained in time order to find each chunk's actual first slice start;
+B. per room, over that small table (a few rows per chunk: candidates whose
+   paths end at the same last start are merged into one run), the chunks are
+   chained in time order to find where each chunk's first slice may open;
 C. per ``(room, chunk)`` again: slices are cut from that start, and readings
    before it belong to the slice carried over from the previous chunk.
 
@@ -34,7 +35,7 @@ from thermograph.functions.time import MICROS, epoch_floor
 from thermograph.operators.windows import ROOM_KEYS, SUM_COLUMNS, means, merge_sums, partial_sums
 
 SLICE_SECONDS = 5
-ANCHOR_CHUNK_SECONDS = 3600
+ANCHOR_CHUNK_SECONDS = 600
 
 
 def tumbling_slice_sums(readings: DataFrame, seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -49,8 +50,8 @@ def room_slices(readings: DataFrame, seconds: int = SLICE_SECONDS) -> DataFrame:
                        *reversed(means(sums)))
 
 
-_CANDIDATE_SCHEMA = "area string, building string, room string, chunk long, cand long, last_start long"
-_ENTRY_SCHEMA = "area string, building string, room string, chunk long, entry long, carried long"
+_CANDIDATE_SCHEMA = "area string, building string, room string, chunk long, run_end long, last_start long"
+_ENTRY_SCHEMA = "area string, building string, room string, chunk long, opens boolean, threshold long, carried long"
 _PARTIAL_SCHEMA = ("area string, building string, room string, slice_start long, readings long, "
                    "sum_humidity double, n_humidity long, sum_temperature double, n_temperature long")
 
@@ -59,7 +60,22 @@ def _next_pointers(times: np.ndarray, span: int) -> np.ndarray:
     return np.searchsorted(times, times + span, side="left")
 
 
-def _chunk_candidates(span: int, chunk_len: int):
+def _with_keys(frame: pd.DataFrame, first: pd.Series) -> pd.DataFrame:
+    frame.insert(0, "room", first["room"])
+    frame.insert(0, "building", first["building"])
+    frame.insert(0, "area", first["area"])
+    return frame
+
+
+def _chunk_candidates(span: int):
+    """Stage A: the possible first slice starts of a chunk and the last start each leads to.
+
+    Candidates are the times in the chunk's first ``span`` and the first time
+    after it. Consecutive candidates leading to the same last start are
+    interchangeable for chaining, so only runs are kept: ``run_end`` is the last
+    candidate of a run. Paths from nearby starts merge quickly, so a chunk
+    yields a few rows however many readings it holds.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         times = np.sort(pdf["t"].to_numpy(dtype=np.int64))
         n = len(times)
@@ -69,53 +85,55 @@ def _chunk_candidates(span: int, chunk_len: int):
             if nxt[i] < n:
                 last[i] = last[nxt[i]]
         chunk = int(pdf["chunk"].iloc[0])
-        chunk_start = chunk * MICROS
-        limit = int(np.searchsorted(times, chunk_start + span, side="left"))
-        cands = list(range(min(limit + 1, n)))
-        first = pdf.iloc[0]
-        return pd.DataFrame({
-            "area": first["area"], "building": first["building"], "room": first["room"],
-            "chunk": chunk, "cand": times[cands], "last_start": times[last[cands]]})
+        limit = int(np.searchsorted(times, chunk * MICROS + span, side="left"))
+        cands = np.arange(min(limit + 1, n))
+        ends = times[last[cands]]
+        keep = np.append(ends[1:] != ends[:-1], True)
+        out = pd.DataFrame({"chunk": chunk, "run_end": times[cands][keep], "last_start": ends[keep]})
+        return _with_keys(out, pdf.iloc[0])
     return run
 
 
 def _chain_chunks(span: int):
+    """Stage B: per room, chain the chunks in time order.
+
+    For each chunk: whether a slice opens in it, the time from which its first
+    slice may open (``threshold``; null for the room's first chunk) and the start
+    of the slice carried in from earlier chunks.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["chunk", "cand"])
+        pdf = pdf.sort_values(["chunk", "run_end"])
         rows = []
         next_open = None
         carried = None
         for chunk, group in pdf.groupby("chunk", sort=True):
-            cands = group["cand"].to_numpy(dtype=np.int64)
+            ends = group["run_end"].to_numpy(dtype=np.int64)
             lasts = group["last_start"].to_numpy(dtype=np.int64)
-            pos = 0 if next_open is None else int(np.searchsorted(cands, next_open, side="left"))
-            if pos < len(cands):
-                entry = int(cands[pos])
-                rows.append((chunk, entry, carried))
+            pos = 0 if next_open is None else int(np.searchsorted(ends, next_open, side="left"))
+            if pos < len(ends):
+                rows.append((chunk, True, next_open, carried))
                 carried = int(lasts[pos])
                 next_open = carried + span
             else:
-                rows.append((chunk, None, carried))
-        first = pdf.iloc[0]
-        out = pd.DataFrame(rows, columns=["chunk", "entry", "carried"])
-        out.insert(0, "room", first["room"])
-        out.insert(0, "building", first["building"])
-        out.insert(0, "area", first["area"])
-        return out.astype({"entry": "Int64", "carried": "Int64"})
+                rows.append((chunk, False, None, carried))
+        out = pd.DataFrame(rows, columns=["chunk", "opens", "threshold", "carried"])
+        out = out.astype({"threshold": "Int64", "carried": "Int64"})
+        return _with_keys(out, pdf.iloc[0])
     return run
 
 
 def _cut_chunk(span: int):
+    """Stage C: cut a chunk's slices from its first opening; earlier times join the carried slice."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
         times = pdf["t"].to_numpy(dtype=np.int64)
-        entry, carried = pdf["entry"].iloc[0], pdf["carried"].iloc[0]
+        opens, threshold, carried = pdf["opens"].iloc[0], pdf["threshold"].iloc[0], pdf["carried"].iloc[0]
         starts = np.full(len(times), -1, dtype=np.int64)
         if not pd.isna(carried):
             starts[:] = int(carried)
-        if not pd.isna(entry):
+        if opens:
             nxt = _next_pointers(times, span)
-            i = int(np.searchsorted(times, int(entry), side="left"))
+            i = 0 if pd.isna(threshold) else int(np.searchsorted(times, int(threshold), side="left"))
             anchors = []
             while i < len(times):
                 anchors.append(times[i])
@@ -125,11 +143,8 @@ def _cut_chunk(span: int):
             starts[after] = anchors[np.searchsorted(anchors, times[after], side="right") - 1]
         pdf = pdf.assign(slice_start=starts)
         sums = pdf.groupby("slice_start", sort=False)[SUM_COLUMNS].sum().reset_index()
-        first = pdf.iloc[0]
-        sums.insert(0, "room", first["room"])
-        sums.insert(0, "building", first["building"])
-        sums.insert(0, "area", first["area"])
-        return sums[["area", "building", "room", "slice_start"] + SUM_COLUMNS]
+        out = _with_keys(sums, pdf.iloc[0])
+        return out[["area", "building", "room", "slice_start"] + SUM_COLUMNS]
     return run
 
 
@@ -143,7 +158,7 @@ def anchored_slice_sums(readings: DataFrame, seconds: int = SLICE_SECONDS,
     per_time = per_time.withColumn("chunk", epoch_floor(F.timestamp_micros("t"), chunk_seconds))
     candidates = (per_time.select(*ROOM_KEYS, "chunk", "t")
                   .groupBy(*ROOM_KEYS, "chunk")
-                  .applyInPandas(_chunk_candidates(span, chunk_seconds), _CANDIDATE_SCHEMA))
+                  .applyInPandas(_chunk_candidates(span), _CANDIDATE_SCHEMA))
     entries = candidates.groupBy(*ROOM_KEYS).applyInPandas(_chain_chunks(span), _ENTRY_SCHEMA)
     with_entry = per_time.join(entries, on=ROOM_KEYS + ["chunk"], how="inner")
     partial = with_entry.groupBy(*ROOM_KEYS, "chunk").applyInPandas(_cut_chunk(span), _PARTIAL_SCHEMA)

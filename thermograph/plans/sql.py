@@ -163,7 +163,7 @@ FROM classified WHERE kind IN ('attach', 'on', 'off')
 """
 
 # Weather payloads: both fields must be JSON numbers.
-WEATHER_CTE_SQL = CLASSIFIED_CTE_SQL + """,
+WEATHER_BODY_SQL = """
 w AS (
   SELECT seq, area, building, timezone('UTC', ingest_ts) AS ingest_ts, payload,
     CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT' ELSE false END AS obj
@@ -184,6 +184,8 @@ checked AS (
 )
 """
 
+WEATHER_CTE_SQL = CLASSIFIED_CTE_SQL + "," + WEATHER_BODY_SQL
+
 VALIDATE_WEATHER_SQL = "WITH " + WEATHER_CTE_SQL + "SELECT * FROM checked"
 
 CURRENT_WEATHER_SQL = "WITH " + WEATHER_CTE_SQL + """
@@ -195,7 +197,7 @@ SELECT area, building, humidity, tempc, ingest_ts AS as_of, seq FROM ranked WHER
 """
 
 # HVAC payloads: all three levels must be JSON integers within 32 bits.
-HVAC_CTE_SQL = CLASSIFIED_CTE_SQL + """,
+HVAC_BODY_SQL = """
 h AS (
   SELECT seq, area, building, p[2] AS room, timezone('UTC', ingest_ts) AS ingest_ts, payload,
     CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT' ELSE false END AS obj
@@ -223,6 +225,8 @@ checked AS (
 )
 """
 
+HVAC_CTE_SQL = CLASSIFIED_CTE_SQL + "," + HVAC_BODY_SQL
+
 VALIDATE_HVAC_SQL = "WITH " + HVAC_CTE_SQL + "SELECT * FROM checked"
 
 LATEST_ROOM_SETTING_SQL = "WITH " + HVAC_CTE_SQL + """
@@ -493,3 +497,125 @@ FROM raw_levels
 WINDOW w AS (PARTITION BY area, building, room ORDER BY slice_start
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+DECODE_ZERO_DEFAULT_SQL = "WITH " + READINGS_CTE_SQL + """
+SELECT seq, area, building, room, sensor, coalesce(temperature, 0)::FLOAT AS temperature,
+       coalesce(humidity, 0)::FLOAT AS humidity, event_ts, ingest_ts FROM readings
+"""
+
+SENSOR_COMMANDS_FANOUT_SQL = "WITH " + CLASSIFIED_CTE_SQL + """,
+cmds AS (
+  SELECT seq, area, building, kind AS command, CASE WHEN kind = 'attach' THEN p[2] END AS room,
+         CASE WHEN kind = 'attach' THEN p[4] END AS sensor, timezone('UTC', ingest_ts) AS cmd_ts
+  FROM classified WHERE kind IN ('attach', 'on', 'off')
+),
+known AS (SELECT DISTINCT area, building, sensor FROM cmds WHERE command = 'attach')
+SELECT seq, area, building, sensor, command, room, cmd_ts FROM cmds WHERE command = 'attach'
+UNION ALL
+SELECT c.seq, c.area, c.building, k.sensor, c.command, NULL, c.cmd_ts
+FROM cmds c JOIN known k USING (area, building) WHERE c.command IN ('on', 'off')
+"""
+
+# Readings with the weather and setting in force and the sensor's previous values.
+EXPECTED_CTE_SQL = READINGS_CTE_SQL + ", " + CLASSIFIED_CTE_SQL + "," + WEATHER_BODY_SQL.replace(
+    "checked AS", "wchecked AS") + """,
+wx AS (
+  SELECT area, building, ingest_ts, arg_max(seq, seq) AS seq, arg_max(humidity, seq) AS humidity,
+         arg_max(tempc, seq) AS tempc
+  FROM wchecked WHERE accepted GROUP BY area, building, ingest_ts
+),
+""" + HVAC_BODY_SQL.replace("checked AS", "hchecked AS") + """,
+hx AS (
+  SELECT area, building, room, ingest_ts, arg_max(seq, seq) AS seq, arg_max(heating, seq) AS heating,
+         arg_max(ventilation, seq) AS ventilation, arg_max(cooling, seq) AS cooling
+  FROM hchecked WHERE accepted GROUP BY area, building, room, ingest_ts
+),
+ctx AS (
+  SELECT r.*, coalesce(wx.humidity, 50) AS out_humidity, coalesce(wx.tempc, 22) AS out_tempc,
+         wx.seq AS weather_seq
+  FROM readings r ASOF LEFT JOIN wx
+    ON r.area = wx.area AND r.building = wx.building AND r.event_ts >= wx.ingest_ts
+),
+ctx2 AS (
+  SELECT c.*, coalesce(hx.heating, 0) AS heating, coalesce(hx.ventilation, 0) AS ventilation,
+         coalesce(hx.cooling, 0) AS cooling
+  FROM ctx c ASOF LEFT JOIN hx
+    ON c.area = hx.area AND c.building = hx.building AND c.room = hx.room AND c.event_ts >= hx.ingest_ts
+),
+prev AS (
+  SELECT *,
+    last_value(humidity::DOUBLE IGNORE NULLS) OVER w AS prev_h,
+    last_value(temperature::DOUBLE IGNORE NULLS) OVER w AS prev_t
+  FROM ctx2
+  WINDOW w AS (PARTITION BY area, building, sensor ORDER BY event_ts, seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+expected AS (
+  SELECT seq, area, building, room, sensor, event_ts, humidity::DOUBLE AS humidity,
+         temperature::DOUBLE AS temperature,
+         (coalesce(prev_h, 50) + out_humidity) / 2 - ventilation AS expected_humidity,
+         (coalesce(prev_t, 22) + out_tempc) / 2 - cooling + heating AS expected_temperature,
+         out_tempc, weather_seq
+  FROM prev
+)
+"""
+
+EXPECTED_READINGS_SQL = "WITH " + EXPECTED_CTE_SQL + """
+SELECT seq, area, building, room, sensor, event_ts, humidity, temperature, expected_humidity,
+       expected_temperature, humidity - expected_humidity AS humidity_residual,
+       temperature - expected_temperature AS temperature_residual
+FROM expected
+"""
+
+RESIDUAL_SUMMARY_SQL = "WITH " + EXPECTED_CTE_SQL + """
+SELECT area, building, sensor, count(*) AS readings,
+       count(temperature - expected_temperature) AS temperature_n,
+       avg(abs(temperature - expected_temperature)) AS temperature_mean_abs,
+       max(abs(temperature - expected_temperature)) AS temperature_max_abs,
+       count(humidity - expected_humidity) AS humidity_n,
+       avg(abs(humidity - expected_humidity)) AS humidity_mean_abs,
+       max(abs(humidity - expected_humidity)) AS humidity_max_abs
+FROM expected GROUP BY area, building, sensor
+"""
+
+INDOOR_OUTDOOR_DELTA_SQL = "WITH " + EXPECTED_CTE_SQL + """
+SELECT area, building, date_trunc('hour', event_ts) AS hour_start, count(*) AS readings,
+       avg(temperature) AS indoor_temperature, avg(out_tempc) AS outdoor_tempc,
+       avg(temperature) - avg(out_tempc) AS delta
+FROM expected WHERE weather_seq IS NOT NULL AND temperature IS NOT NULL
+GROUP BY ALL
+"""
+
+HVAC_RESPONSE_SQL = "WITH " + ROOM_SLICES_CTE_SQL + ", " + HVAC_CTE_SQL + """,
+hx AS (
+  SELECT area, building, room, ingest_ts, arg_max(heating, seq) AS heating,
+         arg_max(ventilation, seq) AS ventilation, arg_max(cooling, seq) AS cooling
+  FROM checked WHERE accepted GROUP BY area, building, room, ingest_ts
+),
+pairs AS (
+  SELECT a.area, a.building, a.room, a.slice_start + INTERVAL 5 SECOND AS pair_end,
+         b.temperature - a.temperature AS delta
+  FROM room_slices a JOIN room_slices b
+    ON a.area = b.area AND a.building = b.building AND a.room = b.room
+   AND b.slice_start = a.slice_start + INTERVAL 5 SECOND
+  WHERE a.temperature IS NOT NULL AND b.temperature IS NOT NULL
+),
+paired AS (
+  SELECT p.*, coalesce(hx.heating, 0) AS heating, coalesce(hx.cooling, 0) AS cooling,
+         coalesce(hx.ventilation, 0) AS ventilation
+  FROM pairs p ASOF LEFT JOIN hx
+    ON p.area = hx.area AND p.building = hx.building AND p.room = hx.room AND p.pair_end >= hx.ingest_ts
+)
+SELECT area, building, room, heating, cooling, ventilation, count(*) AS pairs, avg(delta) AS mean_delta
+FROM paired GROUP BY ALL
+"""
+
+HEAVY_HITTER_ROOMS_SQL = "WITH " + READINGS_CTE_SQL + """,
+per_room AS (
+  SELECT event_ts::DATE AS day, area, building, room, count(*) AS readings_estimate FROM readings GROUP BY ALL
+),
+shares AS (
+  SELECT *, readings_estimate / sum(readings_estimate) OVER (PARTITION BY day) AS share FROM per_room
+)
+SELECT day, area, building, room, readings_estimate, share FROM shares WHERE share >= 0.01
+"""
