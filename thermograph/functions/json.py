@@ -9,7 +9,7 @@ below close those gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Strict JSON: no single-quoted strings, no bare NaN/Infinity tokens.
@@ -33,18 +33,39 @@ def parse(payload: Column, ddl: str) -> Column:
     return F.from_json(payload, ddl, STRICT_JSON)
 
 
-def is_json_object(payload: Column) -> Column:
-    """True when the text is exactly one JSON object, with optional white space around it.
+def parse_wrapped(payload: Column, ddl: str) -> Column:
+    """Parse a payload that must be exactly one JSON object, as an array of structs.
 
-    The text is wrapped in brackets and parsed as an array of objects: trailing
-    content then becomes a syntax error, and an array of length one proves there
-    was a single value and that it was an object. The final ``}`` check rejects
-    a text that closes the bracket early and continues after it.
+    The text is wrapped in brackets and read as an array of structs of the
+    given DDL fields: trailing content then becomes a syntax error, and fields
+    of the wrong JSON type come back null while the others keep their values.
+    Use ``single_object`` on the result.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), payload, F.lit("]")),
-                          "array<map<string,string>>", STRICT_JSON)
-    ends_as_object = payload.rlike(r"\}[ \t\r\n]*$")
-    return F.coalesce((F.size(wrapped) == F.lit(1)) & ends_as_object, F.lit(False))
+    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{ddl}>>", STRICT_JSON)
+
+
+def single_object(wrapped: Column, payload: Column) -> Column:
+    """The parsed object when ``wrapped`` holds exactly one, else null.
+
+    An array of exactly one non-null struct proves there was a single value and
+    that it was an object; the final ``}`` check rejects a text that closes the
+    bracket early and continues after it.
+    """
+    first = F.get(wrapped, 0)
+    ok = (F.size(wrapped) == F.lit(1)) & first.isNotNull() & payload.rlike(r"\}[ \t\r\n]*$")
+    return F.when(F.coalesce(ok, F.lit(False)), first)
+
+
+def with_parsed_object(df: DataFrame, payload: str, ddl: str, name: str) -> DataFrame:
+    """Add struct column ``name``: the payload's single JSON object, or null.
+
+    The struct is produced by a one-element ``explode``. Filters on its fields
+    (a reject reason, an accepted flag) then stay above it instead of being
+    pushed below the projection with the JSON parse copied into them, so each
+    payload is parsed exactly once.
+    """
+    wrapped = parse_wrapped(F.col(payload), ddl)
+    return df.select("*", F.explode(F.array(single_object(wrapped, F.col(payload)))).alias(name))
 
 
 def finite_float(value: Column) -> Column:

@@ -38,9 +38,8 @@ def classify_records(messages: DataFrame, zero_default: bool = False) -> DataFra
     integer (epoch seconds), else the broker's ``ingest_ts``.
     """
     loc = topics.qualified_measure_location(F.col("key"))
-    parsed = J.parse(F.col("value"), MEASURE_FIELDS)
     reason = (F.when(~F.col("_loc.valid"), F.lit("bad_key"))
-              .when(~J.is_json_object(F.col("value")), F.lit("bad_payload")))
+              .when(F.col("_m").isNull(), F.lit("bad_payload")))
     temperature = J.finite_float(F.col("_m.temperature"))
     humidity = J.finite_float(F.col("_m.humidity"))
     if zero_default:
@@ -48,9 +47,10 @@ def classify_records(messages: DataFrame, zero_default: bool = False) -> DataFra
         humidity = F.coalesce(humidity, F.lit(0.0).cast("float"))
     stamp = F.col("_m.timestamp")
     device_time = F.coalesce(J.epoch_seconds_in_range(stamp), F.lit(False))
-    return (messages
+    parsed = J.with_parsed_object(messages.select("seq", "key", "value", "ingest_ts"), "value",
+                                  MEASURE_FIELDS, "_m")
+    return (parsed
             .withColumn("_loc", loc)
-            .withColumn("_m", parsed)
             .select(
                 "seq", "key", "value", "ingest_ts",
                 reason.alias("reason"),

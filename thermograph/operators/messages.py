@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from thermograph.functions import json as J
 from thermograph.functions import topics
 from thermograph.functions.time import utc_hour
+from thermograph.operators.sequences import fill_forward, time_chunk
 
 BUILDING_LOG_COLUMNS = ["seq", "area", "building", "topic", "payload", "client_id", "ingest_ts"]
 
@@ -61,18 +61,16 @@ def validate_weather(log: DataFrame, strict: bool = False) -> DataFrame:
     ``bad_field`` for an absent, null or non-numeric field). In strict mode each
     must also be written with a fraction or exponent (``not_float``).
     """
-    k = with_kind(log).where(F.col("kind") == "weather")
-    as_double = J.parse(F.col("payload"), "humidity double, tempc double")
-    as_long = J.parse(F.col("payload"), "humidity long, tempc long")
-    is_object = J.is_json_object(F.col("payload"))
-    fields_ok = as_double["humidity"].isNotNull() & as_double["tempc"].isNotNull()
-    integral = as_long["humidity"].isNotNull() | as_long["tempc"].isNotNull()
-    reason = (F.when(~is_object, F.lit("bad_json"))
+    k = J.with_parsed_object(with_kind(log).where(F.col("kind") == "weather"), "payload",
+                             "humidity double, tempc double", "_w")
+    fields_ok = F.col("_w.humidity").isNotNull() & F.col("_w.tempc").isNotNull()
+    reason = (F.when(F.col("_w").isNull(), F.lit("bad_json"))
               .when(~fields_ok, F.lit("bad_field")))
     if strict:
-        reason = reason.when(integral, F.lit("not_float"))
-    checked = k.select("seq", "area", "building", "ingest_ts", reason.alias("reason"),
-                       as_double.alias("_w"))
+        as_long = J.parse(F.col("payload"), "humidity long, tempc long")
+        reason = reason.when(as_long["humidity"].isNotNull() | as_long["tempc"].isNotNull(),
+                             F.lit("not_float"))
+    checked = k.select("seq", "area", "building", "ingest_ts", reason.alias("reason"), "_w")
     accepted = F.col("reason").isNull()
     return checked.select(
         "seq", "area", "building", "ingest_ts", accepted.alias("accepted"), "reason",
@@ -87,14 +85,12 @@ def validate_hvac(log: DataFrame) -> DataFrame:
     32 bits (``1.0``, ``1.5`` and ``"2"`` are not); otherwise the whole message is
     rejected with ``bad_json`` or ``bad_field``.
     """
-    k = with_kind(log).where(F.col("kind") == "hvac")
-    levels = J.parse(F.col("payload"), "heating int, ventilation int, cooling int")
-    is_object = J.is_json_object(F.col("payload"))
-    fields_ok = (levels["heating"].isNotNull() & levels["ventilation"].isNotNull()
-                 & levels["cooling"].isNotNull())
-    reason = F.when(~is_object, F.lit("bad_json")).when(~fields_ok, F.lit("bad_field"))
-    checked = k.select("seq", "area", "building", "room", "ingest_ts",
-                       reason.alias("reason"), levels.alias("_l"))
+    k = J.with_parsed_object(with_kind(log).where(F.col("kind") == "hvac"), "payload",
+                             "heating int, ventilation int, cooling int", "_l")
+    fields_ok = (F.col("_l.heating").isNotNull() & F.col("_l.ventilation").isNotNull()
+                 & F.col("_l.cooling").isNotNull())
+    reason = F.when(F.col("_l").isNull(), F.lit("bad_json")).when(~fields_ok, F.lit("bad_field"))
+    checked = k.select("seq", "area", "building", "room", "ingest_ts", reason.alias("reason"), "_l")
     accepted = F.col("reason").isNull()
     return checked.select(
         "seq", "area", "building", "room", "ingest_ts", accepted.alias("accepted"), "reason",
@@ -137,19 +133,21 @@ def latest_room_setting(log: DataFrame) -> DataFrame:
                      ["heating", "ventilation", "cooling"])
 
 
-def setting_changes(log: DataFrame) -> DataFrame:
+def setting_changes(log: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Moments a room's setting actually changed, with the previous levels.
 
     Settings of a room are ordered by ``ingest_ts`` then ``seq``; the setting
-    before the first is 0, 0, 0. A room's settings number one per 5-second slice
-    at most, so ordering them within the room is bounded by time, not by the
-    volume of readings.
+    before the first is 0, 0, 0. The previous setting is carried forward along
+    the room's timeline in time chunks (``sequences``), so a busy room is never
+    ordered in one task.
     """
     room = ["area", "building", "room"]
-    w = Window.partitionBy(*room).orderBy("ingest_ts", "seq")
     levels = ("heating", "ventilation", "cooling")
-    prev = [F.coalesce(F.lag(c).over(w), F.lit(0)).alias(f"prev_{c}") for c in levels]
-    s = valid_settings(log).select("*", *prev)
+    s = (valid_settings(log)
+         .withColumn("_chunk", time_chunk(F.col("ingest_ts"), chunk_seconds))
+         .withColumn("_lv", F.struct(*levels)))
+    s = fill_forward(s, room, ["ingest_ts", "seq"], ["_lv"], "_chunk", inclusive=False, suffix="_prev")
+    s = s.select("*", *[F.coalesce(F.col(f"_lv_prev.{c}"), F.lit(0)).alias(f"prev_{c}") for c in levels])
     changed = F.lit(False)
     for c in levels:
         changed = changed | (F.col(c) != F.col(f"prev_{c}"))

@@ -72,8 +72,8 @@ def expand_to_windows(panes: DataFrame, size: int, slide: int, pane_seconds: int
     """
     copies = -(-size // slide)
     last_start = F.floor(F.col("pane") / slide).cast("long") * F.lit(slide)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
-                         lambda i: last_start - i.cast("long") * F.lit(slide))
+    # Plain arithmetic per copy (no lambda) keeps the expansion in generated code.
+    starts = F.array(*[last_start - F.lit(i * slide) for i in range(copies)])
     expanded = panes.withColumn("window_start", F.explode(starts))
     return (expanded
             .where(F.col("window_start") + F.lit(size) >= F.col("pane") + F.lit(pane_seconds))
@@ -108,44 +108,48 @@ def window_means(readings: DataFrame, keys: list[str], size: int, slide: int,
         *keys, *extra, *means(sums))
 
 
-def _window_target(level: str, horizon: str, last_start: Column, slide: int, size: int,
-                   building: Column, room: Column):
-    """The i-th window of a pane at one level and horizon, as a struct."""
-    def target(i: Column) -> Column:
-        return F.struct(F.lit(level).alias("level"), F.lit(horizon).alias("horizon"),
-                        (last_start - i.cast("long") * F.lit(slide)).alias("window_start"),
-                        F.lit(size).cast("long").alias("size"), building.alias("building"), room.alias("room"))
-    return target
-
-
 def all_levels(readings: DataFrame) -> DataFrame:
     """All nine windowed means (three horizons by room, building and area) in one table.
 
-    One aggregation turns the readings into 2-second room panes. Every pane
-    then lies wholly inside each window of every horizon that overlaps it (2
-    divides every slide), so each pane row is copied once per (level, horizon,
-    window) it belongs to and a single second aggregation adds them up: two
-    shuffles in all, and the copying happens map-side on already reduced rows.
+    Three aggregations in all, each over reduced rows:
+
+    1. readings -> 2-second room panes (combined map-side);
+    2. each room pane is tagged once per level and horizon with that
+       horizon's pane (2, 10 or 60 s, the slide) and that level's keys, and
+       summed: coarse horizons and coarse levels shrink here;
+    3. each of those panes is copied into the windows containing it (5, 6 or
+       10) and summed per window.
+
     Keys not in a level are null.
     """
-    pane = 2
-    panes = reading_panes(readings, ROOM_KEYS, pane)
-    targets = []
+    room_panes = reading_panes(readings, ROOM_KEYS, 2)
+    tags = []
     for horizon, (size, slide) in HORIZONS.items():
-        copies = -(-size // slide)
-        last_start = F.floor(F.col("pane") / slide).cast("long") * F.lit(slide)
         for level in LEVEL_KEYS:
-            building = F.col("building") if level != "area" else F.lit(None).cast("string")
-            room = F.col("room") if level == "room" else F.lit(None).cast("string")
-            targets.append(F.transform(F.sequence(F.lit(0), F.lit(copies - 1)),
-                                       _window_target(level, horizon, last_start, slide, size, building, room)))
-    expanded = panes.select("area", *SUM_COLUMNS, "pane", F.explode(F.flatten(F.array(*targets))).alias("_t"))
-    expanded = expanded.where(F.col("_t.window_start") + F.col("_t.size") >= F.col("pane") + F.lit(pane))
-    sums = (expanded.groupBy(F.col("_t.level").alias("level"), F.col("_t.horizon").alias("horizon"),
-                             F.col("_t.window_start").alias("window_start"), F.col("_t.size").alias("size"),
-                             "area", F.col("_t.building").alias("building"), F.col("_t.room").alias("room"))
+            tags.append(F.struct(
+                F.lit(level).alias("level"), F.lit(horizon).alias("horizon"),
+                (F.floor(F.col("pane") / slide).cast("long") * F.lit(slide)).alias("pane"),
+                (F.col("building") if level != "area" else F.lit(None).cast("string")).alias("building"),
+                (F.col("room") if level == "room" else F.lit(None).cast("string")).alias("room")))
+    tagged = room_panes.select("area", *SUM_COLUMNS, F.explode(F.array(*tags)).alias("_t"))
+    level_panes = (tagged.groupBy(F.col("_t.level").alias("level"), F.col("_t.horizon").alias("horizon"),
+                                  "area", F.col("_t.building").alias("building"), F.col("_t.room").alias("room"),
+                                  F.col("_t.pane").alias("pane"))
+                   .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS]))
+    size_of = F.lit(None).cast("long")
+    slide_of = F.lit(None).cast("long")
+    for horizon, (size, slide) in HORIZONS.items():
+        size_of = F.when(F.col("horizon") == horizon, F.lit(size).cast("long")).otherwise(size_of)
+        slide_of = F.when(F.col("horizon") == horizon, F.lit(slide).cast("long")).otherwise(slide_of)
+    most = max(-(-size // slide) for size, slide in HORIZONS.values())
+    sized = level_panes.select("*", size_of.alias("_size"), slide_of.alias("_slide"))
+    starts = F.array(*[F.col("pane") - F.lit(i) * F.col("_slide") for i in range(most)])
+    expanded = (sized.select("*", F.explode(starts).alias("window_start"))
+                .where(F.col("window_start") + F.col("_size") >= F.col("pane") + F.col("_slide")))
+    sums = (expanded.groupBy("level", "horizon", "window_start", "_size", "area", "building", "room")
             .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS]))
-    return sums.select("level", "horizon", "window_start", (F.col("window_start") + F.col("size")).alias("window_end"),
+    return sums.select("level", "horizon", "window_start",
+                       (F.col("window_start") + F.col("_size")).alias("window_end"),
                        "area", "building", "room", "readings", *means(sums))
 
 

@@ -55,8 +55,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed log as a batch DataFrame with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one landed log as a batch DataFrame with its fixed schema.
+
+    A small table stored in a few large row groups scans as only a few
+    partitions, which would leave most cores idle during the CPU-heavy payload
+    parsing; such a scan is spread round-robin over the default parallelism. A
+    large input already scans as many partitions and is left as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def measure_log(spark: SparkSession, data_dir: str) -> DataFrame:
