@@ -1,9 +1,11 @@
 """The streaming window analysis: six append-only window outputs over the measure feed.
 
 Three horizons (10 s every 2 s, 60 s every 10 s, 600 s every 60 s) per room and
-per building, with a one-hour event-time watermark. Each output is its own
-streaming query with its own checkpoint, as independent outputs that can be
-restarted separately; when one fails, all are stopped.
+per building, with a one-hour event-time watermark. A marking query decodes
+the feed once and stamps each reading with its arrival watermark; each output
+is then its own streaming query over the marked readings, with its own
+checkpoint, so outputs can be restarted separately; when one fails, all are
+stopped.
 
 Run on a cluster with::
 
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 from thermograph import session
 from thermograph.operators.windows import BUILDING_KEYS, HORIZONS, ROOM_KEYS
-from thermograph.streaming.windows import WindowedMeansSink, WindowSpec, measure_stream
+from thermograph.streaming.windows import (ArrivalMarker, WindowedMeansSink, WindowSpec, marked_stream,
+                                           measure_stream)
 
 LEVELS = {"room": tuple(ROOM_KEYS), "building": tuple(BUILDING_KEYS)}
 ANALYSIS_COLUMNS = ["level", "horizon", "window_start", "window_end", "area", "building", "room",
@@ -43,22 +46,37 @@ def start_outputs(spark: SparkSession, feed_folder: str, output_root: str, patte
                   specs: list[WindowSpec] | None = None, delay_seconds: int = 3600,
                   max_ahead_seconds: int = 3600, available_now: bool = True,
                   max_files_per_trigger: int | None = None, keep_dropped: bool = False):
-    """Start one streaming query per output; returns ``[(query, sink)]``.
+    """Start the marking stage and one streaming query per output; returns ``[(query, sink)]``.
 
-    Each output keeps its checkpoint and tables under ``output_root/{name}``.
+    The marking stage decodes the feed once, quarantines rejects and stamps
+    each reading with its arrival watermark (``output_root/marking``); every
+    output then reads the marked readings as its own stream, with its own
+    checkpoint and tables under ``output_root/{name}``. With ``available_now``
+    the marking stage finishes before the outputs start.
     """
     session.prepare(spark)
     specs = specs or [s for _, _, s in analysis_specs()]
-    started = []
+    marker_root = f"{output_root.rstrip('/')}/marking"
+    marker = ArrivalMarker(marker_root, delay_seconds, max_ahead_seconds)
+    stream = measure_stream(spark, feed_folder, pattern, max_files_per_trigger)
+    writer = (stream.writeStream.queryName("windows_marking").foreachBatch(marker.process)
+              .option("checkpointLocation", f"{marker_root}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    marking = writer.start()
+    if available_now:
+        await_outputs(spark, [(marking, marker)])
+    else:
+        marking.processAllAvailable()
+    started = [] if available_now else [(marking, marker)]
     for spec in specs:
         root = _sink_root(output_root, spec)
         sink = WindowedMeansSink(root, [spec], delay_seconds, max_ahead_seconds, keep_dropped)
-        stream = measure_stream(spark, feed_folder, pattern, max_files_per_trigger)
-        writer = (stream.writeStream.queryName(f"windows_{spec.name}")
-                  .foreachBatch(sink.process)
-                  .option("checkpointLocation", f"{root}/checkpoint"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        started.append((writer.start(), sink))
+        out = (marked_stream(spark, marker_root, max_files_per_trigger).writeStream
+               .queryName(f"windows_{spec.name}")
+               .foreachBatch(lambda df, bid, sink=sink: sink.process_marked(df, bid, marker_root))
+               .option("checkpointLocation", f"{root}/checkpoint"))
+        out = out.trigger(availableNow=True) if available_now else out.trigger(processingTime="10 seconds")
+        started.append((out.start(), sink))
     return started
 
 
@@ -81,7 +99,8 @@ def await_outputs(spark: SparkSession, started) -> None:
 def flush_outputs(spark: SparkSession, started, final_batch_id: int = 1 << 40) -> None:
     """Close every window still open (the input has ended for good)."""
     for _, sink in started:
-        sink.flush(spark, final_batch_id)
+        if isinstance(sink, WindowedMeansSink):
+            sink.flush(spark, final_batch_id)
 
 
 def collect_outputs(spark: SparkSession, output_root: str) -> DataFrame:

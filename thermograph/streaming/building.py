@@ -98,6 +98,7 @@ class SensorStateSink:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         log = batch.where(F.col("src") == "building").select(
             "seq", "area", "building", "topic", "payload", "client_id", F.col("ts").alias("ingest_ts"))
         if self.late_delay is not None:
@@ -133,6 +134,7 @@ class SensorStateSink:
         overwrite_partitions(hist.unionByName(placeholder), f"{self.root}/history", BUILDING)
         if self.late_delay is not None:
             log.unpersist()
+        batch.unpersist()
 
     def history(self, spark: SparkSession) -> DataFrame:
         schema = ("sensor string, room string, is_on boolean, valid_from timestamp, valid_to timestamp, "

@@ -111,8 +111,9 @@ class CorrectingControllerSink:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         from thermograph.operators import decode, messages, slices
         spark = batch.sparkSession
+        batch = batch.persist()
         feed = messages.bridge_measures(batch)
-        records = decode.classify_records(feed)
+        records = decode.classify_records(feed).persist()
         rejects = (records.where(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS)
                    .withColumn("batch_id", F.lit(batch_id)))
         _write_partition(rejects, f"{self.root}/rejects", ["batch_id"])
@@ -133,6 +134,8 @@ class CorrectingControllerSink:
         meta = spark.createDataFrame([(seen_now, batch_id)], "max_event_us long, batch_id long")
         _write_partition(meta, f"{self.root}/meta", ["batch_id"])
         sums.unpersist()
+        records.unpersist()
+        batch.unpersist()
 
     def _publish(self, spark: SparkSession, batch_id: int, before, now, late) -> None:
         """Publish slices closed since ``before`` up to ``now`` (both watermark seconds; ``now``

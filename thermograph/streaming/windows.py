@@ -18,8 +18,8 @@ handed to ``WindowedMeansSink.process``:
 Every write replaces only the batch's own partition (``batch_id``), so a
 micro-batch replayed after a failure overwrites its earlier attempt instead of
 adding to it; together with the stream checkpoint this gives exactly-once
-output across restarts. Partials are partitioned by the hour of the window end,
-so emitting reads only the hours the watermark just crossed.
+output across restarts. Partials are partitioned by the six-hour bucket of the
+window end, so emitting reads only the buckets the watermark just crossed.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from thermograph.operators import decode, quality
 from thermograph.operators.windows import SUM_COLUMNS, expand_to_windows, means, merge_sums, partial_sums
 from thermograph.sources.tables import MEASURE_LOG_SCHEMA
 
-END_BUCKET_SECONDS = 3600
+END_BUCKET_SECONDS = 6 * 3600
 
 
 @dataclass(frozen=True)
@@ -73,11 +73,90 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a folder was fully written (its commit marker exists)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _write_partition(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the given partitions of a table, one file per partition written.
+
+    Rows are first clustered by the partition columns, so a micro-batch writes
+    one file per partition instead of one per task and partition.
+    """
+    (df.repartition(*partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
+MARKED_SCHEMA = ("seq long, area string, building string, room string, sensor string, temperature float, "
+                 "humidity float, event_ts timestamp, ingest_ts timestamp, watermark timestamp, "
+                 "seen_through_us long, mark_batch long")
+
+
+class ArrivalMarker:
+    """First stage: decode the feed, quarantine rejects and stamp each reading with its watermark.
+
+    Writes, per micro-batch, the readings with the watermark in force at their
+    arrival (``watermark``), the greatest event time seen through the batch
+    (``seen_through_us``) and the batch number (``mark_batch``) to
+    ``root/marked/batch_id=N``; rejects go to ``root/rejects``. Any number of
+    window outputs can then read the marked readings as streams of their own.
+    """
+
+    def __init__(self, root: str, delay_seconds: int = 3600, max_ahead_seconds: int = 3600):
+        self.root = root.rstrip("/")
+        self.delay = delay_seconds
+        self.max_ahead = max_ahead_seconds
+
+    def _seen_before(self, spark: SparkSession, batch_id: int) -> int | None:
+        meta = _read_or_none(spark, f"{self.root}/meta")
+        if meta is None:
+            return None
+        return meta.where(F.col("batch_id") < batch_id).agg(F.max("max_event_us")).first()[0]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        records = decode.classify_records(batch).persist()
+        rejects = (records.where(F.col("reason").isNotNull())
+                   .select(*decode.REJECT_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
+        _write_partition(rejects, f"{self.root}/rejects", ["batch_id"])
+        readings = records.where(F.col("reason").isNull()).select(*decode.READING_COLUMNS)
+        seen = self._seen_before(spark, batch_id)
+        seen_ts = None if seen is None else F.timestamp_micros(F.lit(seen))
+        marked = quality.arrival_watermarks(readings, self.delay, self.max_ahead, seen_before=seen_ts).persist()
+        latest = marked.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+        seen_now = max([t for t in (seen, latest) if t is not None], default=None)
+        rows = marked.count()
+        target = f"{self.root}/marked/batch_id={batch_id}"
+        # A replayed batch whose marked readings were fully written keeps them:
+        # rewriting would show the window outputs new files with old readings.
+        if not _is_complete(spark, target):
+            (marked.select(*decode.READING_COLUMNS, "watermark",
+                           F.lit(seen_now).cast("long").alias("seen_through_us"),
+                           F.lit(batch_id).cast("long").alias("mark_batch"))
+             .write.mode("overwrite").parquet(target))
+        # Written after the marked readings: a batch listed here is complete,
+        # with ``rows`` readings for the window outputs to consume.
+        meta = spark.createDataFrame([(seen_now, rows, batch_id)], "max_event_us long, rows long, batch_id long")
+        _write_partition(meta, f"{self.root}/meta", ["batch_id"])
+        marked.unpersist()
+        records.unpersist()
+        batch.unpersist()
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/rejects").drop("batch_id")
+
+
+def marked_stream(spark: SparkSession, marker_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The marked readings of an ``ArrivalMarker`` as a stream."""
+    reader = spark.readStream.schema(MARKED_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{marker_root.rstrip('/')}/marked")
+
+
 class WindowedMeansSink:
     """Micro-batch handler keeping windowed means per ``WindowSpec`` under ``root``.
 
@@ -109,7 +188,10 @@ class WindowedMeansSink:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = decode.classify_records(batch)
+        # The micro-batch feeds several actions; without persisting, each would
+        # re-run the stream's plan (file read and copy removal) from the start.
+        batch = batch.persist()
+        records = decode.classify_records(batch).persist()
         rejects = (records.where(F.col("reason").isNotNull())
                    .select(*decode.REJECT_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
         _write_partition(rejects, f"{self.root}/rejects", ["batch_id"])
@@ -126,24 +208,66 @@ class WindowedMeansSink:
         meta = spark.createDataFrame([(seen_now, batch_id)], "max_event_us long, batch_id long")
         _write_partition(meta, f"{self.root}/meta", ["batch_id"])
         marked.unpersist()
-
-    def _add_partials(self, marked: DataFrame, spec: WindowSpec, batch_id: int) -> None:
+        records.unpersist()
+        batch.unpersist()
+
+    def process_marked(self, batch: DataFrame, batch_id: int, marker_root: str) -> None:
+        """Second stage: add a micro-batch of marked readings to the windows and emit closed ones.
+
+        Partial sums are stored per marking batch and per micro-batch of this
+        output. The watermark only advances through marking batches this output
+        has read completely (every row the marking stage reported), and through
+        all batches before them, so a marking batch split over several
+        micro-batches never closes a window early.
+        """
+        spark = batch.sparkSession
+        batch = batch.persist()
+        for spec in self.specs:
+            self._add_partials(batch, spec, batch_id, F.col("mark_batch"))
+        consumed = (batch.groupBy("mark_batch").agg(F.count(F.lit(1)).alias("rows"))
+                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        _write_partition(consumed, f"{self.root}/consumed", ["batch_id"])
+        seen = self._seen_before(spark, batch_id)
+        seen_now = self._complete_through(spark, marker_root, batch_id)
+        if seen is not None and (seen_now is None or seen_now < seen):
+            seen_now = seen
+        self._emit(spark, batch_id, seen, seen_now)
+        meta = spark.createDataFrame([(seen_now, batch_id)], "max_event_us long, batch_id long")
+        _write_partition(meta, f"{self.root}/meta", ["batch_id"])
+        batch.unpersist()
+
+    def _complete_through(self, spark: SparkSession, marker_root: str, batch_id: int) -> int | None:
+        """Greatest event time through the longest prefix of marking batches read completely."""
+        marks = spark.read.parquet(f"{marker_root.rstrip('/')}/meta").select(
+            F.col("batch_id").alias("mark_batch"), "rows", "max_event_us")
+        read = (spark.read.parquet(f"{self.root}/consumed").where(F.col("batch_id") <= batch_id)
+                .groupBy("mark_batch").agg(F.sum("rows").alias("read")))
+        status = [(r.mark_batch, r.rows == (r.read or 0), r.max_event_us)
+                  for r in marks.join(read, on="mark_batch", how="left").orderBy("mark_batch").collect()]
+        through = None
+        for expected, (mark, complete, seen_us) in enumerate(status):
+            if mark != expected or not complete:
+                break
+            through = seen_us if seen_us is not None else through
+        return through
+
+    def _add_partials(self, marked: DataFrame, spec: WindowSpec, batch_id: int, batch_key=None) -> None:
         keys = list(spec.keys)
         pane = spec.slide if spec.size % spec.slide == 0 else 1
+        batch_key = F.lit(batch_id).cast("long") if batch_key is None else batch_key
         per_reading = marked.select(*keys, "event_ts", "humidity", "temperature", "watermark", "seq",
+                                    batch_key.alias("mark_batch"), F.lit(batch_id).cast("long").alias("batch_id"),
                                     epoch_floor(F.col("event_ts"), pane).alias("pane"))
         windows = expand_to_windows(per_reading, spec.size, spec.slide, pane)
         end = F.timestamp_seconds(F.col("window_start") + F.lit(spec.size))
         counted = F.col("watermark").isNull() | (end > F.col("watermark"))
         if self.keep_dropped:
-            dropped = (windows.where(~counted)
-                       .select("seq", *keys, "window_start").withColumn("batch_id", F.lit(batch_id)))
-            _write_partition(dropped, f"{self.root}/dropped/{spec.name}", ["batch_id"])
-        sums = partial_sums(windows.where(counted), keys, F.col("window_start"))
+            dropped = windows.where(~counted).select("seq", *keys, "window_start", "mark_batch", "batch_id")
+            _write_partition(dropped, f"{self.root}/dropped/{spec.name}", ["mark_batch", "batch_id"])
+        sums = partial_sums(windows.where(counted), keys + ["mark_batch", "batch_id"], F.col("window_start"))
         sums = (sums.withColumnRenamed("pane", "window_start")
-                .withColumn("end_bucket", F.floor((F.col("window_start") + spec.size) / END_BUCKET_SECONDS))
-                .withColumn("batch_id", F.lit(batch_id)))
-        _write_partition(sums, f"{self.root}/partials/{spec.name}", ["end_bucket", "batch_id"])
+                .withColumn("end_bucket", F.floor((F.col("window_start") + spec.size) / END_BUCKET_SECONDS)))
+        _write_partition(sums, f"{self.root}/partials/{spec.name}", ["end_bucket", "mark_batch", "batch_id"])
 
     def _closed_sums(self, spark: SparkSession, spec: WindowSpec, after, upto) -> DataFrame | None:
         partials = _read_or_none(spark, f"{self.root}/partials/{spec.name}")
@@ -158,7 +282,8 @@ class WindowedMeansSink:
             upto_s = self._watermark_seconds(upto)
             partials = partials.where((F.col("end_bucket") <= upto_s // END_BUCKET_SECONDS)
                                       & (end <= F.lit(upto_s)))
-        return merge_sums(partials.drop("end_bucket", "batch_id"), list(spec.keys) + ["window_start"])
+        return merge_sums(partials.drop("end_bucket", "mark_batch", "batch_id"),
+                          list(spec.keys) + ["window_start"])
 
     def _emit(self, spark: SparkSession, batch_id: int, seen_before, seen_now) -> None:
         if seen_now is None or (seen_before is not None and seen_now <= seen_before):
@@ -188,7 +313,7 @@ class WindowedMeansSink:
         return out.select("window_start", "window_end", *spec.keys, "readings", *means(out))
 
     def dropped(self, spark: SparkSession, spec: WindowSpec) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/dropped/{spec.name}").drop("batch_id")
+        return spark.read.parquet(f"{self.root}/dropped/{spec.name}").drop("mark_batch", "batch_id")
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/rejects").drop("batch_id")
