@@ -32,10 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograph.functions.time import MICROS, epoch_floor
+from thermograph.session import checkpoint_root
 from thermograph.operators.windows import ROOM_KEYS, SUM_COLUMNS, means, merge_sums, partial_sums
 
 SLICE_SECONDS = 5
-ANCHOR_CHUNK_SECONDS = 600
+# Chunk lengths the anchored slicer may pick, longest first, and the number of
+# distinct reading times one chunk should hold at most.
+ANCHOR_CHUNK_CHOICES = (86400, 21600, 3600, 1800, 600, 300, 60, 10)
+ANCHOR_CHUNK_TARGET = 200_000
 
 
 def tumbling_slice_sums(readings: DataFrame, seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -148,13 +152,39 @@ def _cut_chunk(span: int):
     return run
 
 
+def choose_chunk_seconds(per_time: DataFrame) -> int:
+    """The longest chunk whose busiest (room, chunk) stays within the target size.
+
+    Measured on the busiest room-hour (one small aggregation) and scaled to the
+    chunk length, so a few large chunks serve ordinary data and a room with a
+    huge share of the readings is cut finely enough for one task.
+    """
+    hour = F.floor(F.col("t") / F.lit(3600 * MICROS))
+    busiest = (per_time.groupBy(*ROOM_KEYS, hour.alias("_h")).count()
+               .agg(F.max("count")).first()[0]) or 0
+    for choice in ANCHOR_CHUNK_CHOICES:
+        if busiest * max(choice, 3600) / 3600 <= ANCHOR_CHUNK_TARGET:
+            return choice
+    return ANCHOR_CHUNK_CHOICES[-1]
+
+
 def anchored_slice_sums(readings: DataFrame, seconds: int = SLICE_SECONDS,
-                        chunk_seconds: int = ANCHOR_CHUNK_SECONDS) -> DataFrame:
-    """Partial sums per room and anchored slice; ``slice_start`` in epoch microseconds."""
-    if chunk_seconds < seconds:
-        raise ValueError("chunks must be at least one slice long")
+                        chunk_seconds: int | None = None) -> DataFrame:
+    """Partial sums per room and anchored slice; ``slice_start`` in epoch microseconds.
+
+    ``chunk_seconds`` defaults to a length chosen from the data
+    (``choose_chunk_seconds``).
+    """
     span = seconds * MICROS
     per_time = partial_sums(readings, ROOM_KEYS, F.unix_micros("event_ts")).withColumnRenamed("pane", "t")
+    # Read by the chunk choice and by both chunk passes: written once to the
+    # shared checkpoint folder instead of being decoded three times.
+    checkpoint_root(per_time.sparkSession)
+    per_time = per_time.checkpoint(eager=True)
+    if chunk_seconds is None:
+        chunk_seconds = max(choose_chunk_seconds(per_time), seconds)
+    if chunk_seconds < seconds:
+        raise ValueError("chunks must be at least one slice long")
     per_time = per_time.withColumn("chunk", epoch_floor(F.timestamp_micros("t"), chunk_seconds))
     candidates = (per_time.select(*ROOM_KEYS, "chunk", "t")
                   .groupBy(*ROOM_KEYS, "chunk")
@@ -166,7 +196,7 @@ def anchored_slice_sums(readings: DataFrame, seconds: int = SLICE_SECONDS,
 
 
 def room_slices_anchored(readings: DataFrame, seconds: int = SLICE_SECONDS,
-                         chunk_seconds: int = ANCHOR_CHUNK_SECONDS) -> DataFrame:
+                         chunk_seconds: int | None = None) -> DataFrame:
     """Per room and anchored slice: start, end, reading count and mean temperature and humidity."""
     sums = anchored_slice_sums(readings, seconds, chunk_seconds)
     start = F.timestamp_micros("pane")

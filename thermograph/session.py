@@ -55,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     local = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"thermograph-{uuid.uuid4().hex[:12]}")
     spark.conf.set("spark.checkpoint.dir", local)
