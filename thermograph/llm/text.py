@@ -7,7 +7,6 @@ here. A null text has no words.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,4 +45,6 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A column name that ``frame`` does not have."""
     taken = {c.lower() for c in frame.columns}
-    return stem if stem not in taken else f"{stem}_{uuid.uuid4().hex}"
+    while stem in taken:
+        stem += "_"
+    return stem
