@@ -64,8 +64,16 @@ def record(page_id, url, payload: bytes, size: int, sha: str, refers_to) -> byte
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def pack(data: bytes) -> bytes:
+    """One gzip member without a time stamp."""
+    return gzip.compress(data, 6, mtime=0)
+
+
 def plan_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Rows (page_id, url, html, size, sha, refers_to): which page each revisit refers to.
+    """Rows (page_id, url, size, sha, response, refers_to): which page each revisit refers to.
+
+    ``response`` is the page's packed response record; packing comes first, so
+    that joining and sorting move compressed payloads.
 
     The largest page id of every payload is found on (digest, id) pairs reduced
     before the shuffle, so a payload shared by most pages is one small row a task.
@@ -74,13 +82,20 @@ def plan_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     def sha_of(html: pd.Series) -> pd.Series:
         return html.map(lambda x: digest((x or "").encode("utf-8", "surrogatepass")))
 
+    @F.pandas_udf("binary")
+    def packed(page_id: pd.Series, url: pd.Series, html: pd.Series, size: pd.Series, sha: pd.Series) -> pd.Series:
+        return pd.Series([pack(record(p, u, h.encode("utf-8", "surrogatepass"), n, s, None))
+                          for p, u, h, n, s in zip(page_id, url, html, size, sha)], dtype=object)
+
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")) \
         .withColumn("size", F.octet_length("html").cast("long")).withColumn("sha", sha_of("html"))
+    responses = rows.select("page_id", "url", "size", "sha", packed(
+        F.col("page_id").cast("string"), "url", "html", "size", "sha").alias("response"))
     first = rows.where(F.col("size") >= min_bytes).groupBy("sha").agg(F.max("page_id").alias("owner"),
                                                                      F.count("*").alias("copies")) \
         .where("copies > 1").select("sha", "owner")
     revisit = F.col("owner").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("owner"))
-    return rows.join(first, "sha", "left").withColumn("refers_to", F.when(revisit, F.col("owner"))).drop("owner")
+    return responses.join(first, "sha", "left").withColumn("refers_to", F.when(revisit, F.col("owner"))).drop("owner")
 
 
 def _shards(rows: DataFrame, shard_bytes: int | None) -> tuple[DataFrame, int]:
@@ -132,16 +147,15 @@ def write_archives(records: DataFrame, folder: str, file_bytes: int = 1 << 30,
                     shard, count, size = r.shard, 0, 0
                     temporary = f"{root}/.{uuid.uuid4().hex}.tmp"
                     out = store.open_output_stream(temporary, compression=None)
-                whole = lambda x: None if pd.isna(x) else int(x)
-                data = gzip.compress(record(whole(r.page_id), r.url, r.html.encode("utf-8", "surrogatepass"),
-                                            r.size, r.sha, whole(r.refers_to)), 6, mtime=0)
+                data = r.response if r.refers_to is None else \
+                    pack(record(r.page_id, r.url, b"", r.size, r.sha, r.refers_to))
                 out.write(data)
                 count, size = count + 1, size + len(data)
         if out is not None:
             yield finish()
 
     # nullable ids travel as text: a float column would round large ones
-    dealt = dealt.select("shard", F.col("page_id").cast("string").alias("page_id"), "url", "html", "size", "sha",
+    dealt = dealt.select("shard", F.col("page_id").cast("string").alias("page_id"), "url", "size", "sha", "response",
                          F.col("refers_to").cast("string").alias("refers_to"), F.col("page_id").alias("place"))
     ordered = dealt.repartitionById(n, F.col("shard")).sortWithinPartitions("shard", "place", "sha", "url").drop("place")
     return saved(ordered.mapInPandas(write, MANIFEST), "manifest")
