@@ -5,8 +5,8 @@ not seen after it, in proportion to their unigram probability; its backoff
 weight is computed exactly, so every context's distribution sums to one.
 Unigrams are discounted alike, and their loss goes to the unknown word.
 
-The model is never whole in one place. Texts are encoded in shards of one Arrow
-batch. Each shard asks for the counts of its distinct words and bigrams, the
+The model is never whole in one place. Texts are encoded in shards of
+half a million tokens. Each shard asks for the counts of its distinct words and bigrams, the
 count tables are summed in partitions by hash, and each shard gets back only
 its own part. An n-gram therefore travels once a shard and not once a token.
 
@@ -29,7 +29,8 @@ from thermograph.llm.text import saved, table
 
 END = np.uint64(1)  # closes a text, and is the context of its first word
 DISCOUNTED = 5  # counts up to this one are discounted by Good-Turing
-KEYS_PER_BUCKET = 2_000_000
+SHARD_TOKENS = 500_000  # bounds what a task holds at once
+KEYS_PER_BUCKET = 1_000_000
 SHARDS = "shard string, n_tokens long, doc_id array<long>, held_out array<boolean>, sizes binary, tokens binary, vocabulary binary"
 SCORED = ("shard string, row int, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
           "seen double, context long, times long, kept double, lower double")
@@ -37,17 +38,26 @@ SCORED = ("shard string, row int, doc_id long, held_out boolean, n_tokens long,
 
 def encode(documents: DataFrame, held_out: Column) -> DataFrame:
     """Shards of texts as numbers into a vocabulary of their own; only ASCII letters are lower-cased."""
+    def shard(texts, ids, out) -> tuple:
+        vocabulary, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+        return (uuid.uuid4().hex, len(tokens), ids, out, np.array([len(t) for t in texts], "<i4").tobytes(),
+                tokens.astype("<i4").tobytes(), vocabulary.tobytes())
+
     def pack(batches):
+        columns = [c.split()[0] for c in SHARDS.split(", ")]
         for batch in batches:
-            if not len(batch):
-                continue
-            texts = [np.append(word_hashes((t or "").encode("utf-8", "surrogatepass").lower()), END)
-                     for t in batch["text"]]
-            vocabulary, tokens = np.unique(np.concatenate(texts), return_inverse=True)
-            yield pd.DataFrame([(uuid.uuid4().hex, len(tokens), [None if pd.isna(d) else int(d) for d in batch["doc_id"]],
-                                 batch["held_out"].tolist(), np.array([len(t) for t in texts], "<i4").tobytes(),
-                                 tokens.astype("<i4").tobytes(), vocabulary.tobytes())],
-                                columns=[c.split()[0] for c in SHARDS.split(", ")])
+            texts, ids, out, size = [], [], [], 0
+            for doc, text, held in zip(batch["doc_id"], batch["text"], batch["held_out"]):
+                words = word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
+                if size and size + len(words) > SHARD_TOKENS:
+                    yield pd.DataFrame([shard(texts, ids, out)], columns=columns)
+                    texts, ids, out, size = [], [], [], 0
+                texts.append(np.append(words, END))
+                ids.append(None if doc is None else int(doc))
+                out.append(held)
+                size += len(words) + 1
+            if texts:
+                yield pd.DataFrame([shard(texts, ids, out)], columns=columns)
 
     rows = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text", held_out.alias("held_out"))
     return rows.mapInPandas(pack, SHARDS)
