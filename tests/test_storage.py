@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -83,3 +83,20 @@ def test_state_merges_by_day_equal_full_history(spark, sf_mid):
     table.merge(spark, commands.limit(0), late)
     table.merge(spark, commands, dis)
     assert_same(spark_result(table.current(spark)), spark_result(full), ["area", "building", "sensor"])
+
+
+def test_backfill_reads_past_midnight_and_clears_a_day(spark):
+    at = lambda text: datetime.fromisoformat(text)
+    rows = [(at("2026-03-03T23:59:58"), 20.0), (at("2026-03-04T00:00:01"), 30.0)]
+    readings = spark.createDataFrame([("a", "b", "r", t, v, v) for t, v in rows],
+                                     "area string, building string, room string, event_ts timestamp, "
+                                     "temperature float, humidity float")
+    root, day = session.scratch_path(spark, "midnight-test"), date(2026, 3, 3)
+    out = storage.backfill_windows(readings, day, day, root)
+    for level, horizon in storage.BACKFILL_OUTPUTS:
+        size, slide = windows.HORIZONS[horizon]
+        direct = windows.window_means(readings, windows.LEVEL_KEYS[level], size, slide).where(
+            F.to_date(F.timestamp_seconds("window_start")) == F.lit(day))
+        got = out.where((F.col("level") == level) & (F.col("horizon") == horizon)).select(*direct.columns)
+        assert_same(spark_result(got), spark_result(direct), ["window_start"])
+    assert storage.backfill_windows(readings.limit(0), day, day, root).count() == 0

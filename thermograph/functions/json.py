@@ -49,10 +49,13 @@ def single_object(wrapped: Column, payload: Column) -> Column:
 
     An array of exactly one non-null struct proves there was a single value and
     that it was an object; the final ``}`` check rejects a text that closes the
-    bracket early and continues after it.
+    bracket early and continues after it, and a payload with a ``]`` must also
+    parse as the value of a field, which no early closing survives.
     """
     first = F.get(wrapped, 0)
     ok = (F.size(wrapped) == F.lit(1)) & first.isNotNull() & payload.rlike(r"\}[ \t\r\n]*$")
+    as_field = F.from_json(F.concat(F.lit('{"value":'), payload, F.lit("}")), "value string", STRICT_JSON)["value"]
+    ok = ok & F.when(payload.contains("]"), as_field.isNotNull()).otherwise(True)
     return F.when(F.coalesce(ok, F.lit(False)), first)
 
 

@@ -163,7 +163,7 @@ def choose_chunk_seconds(per_time: DataFrame) -> int:
     busiest = (per_time.groupBy(*ROOM_KEYS, hour.alias("_h")).count()
                .agg(F.max("count")).first()[0]) or 0
     for choice in ANCHOR_CHUNK_CHOICES:
-        if busiest * max(choice, 3600) / 3600 <= ANCHOR_CHUNK_TARGET:
+        if busiest * choice / 3600 <= ANCHOR_CHUNK_TARGET:
             return choice
     return ANCHOR_CHUNK_CHOICES[-1]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from thermograph import session
 from thermograph.operators import decode, messages, sensors, windows
 from thermograph.sinks.state import SensorStateTable
-from thermograph.sinks.tables import merge_on_key, overwrite_partitions
+from thermograph.sinks.tables import merge_on_key, overwrite_partitions, replace_days
 from thermograph.sources import tables
 
 BACKFILL_OUTPUTS = [(level, horizon) for level in ("room", "building") for horizon in windows.HORIZONS]
@@ -58,16 +58,17 @@ def store_readings_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_windows(readings: DataFrame, first_day: date, last_day: date, root: str) -> DataFrame:
     """Recompute the six window outputs for windows starting within ``[first_day, last_day]``.
 
-    Only readings that can reach those windows are read (the largest window
-    reaches back 600 seconds). Each output is written to ``root/{horizon}_per_{level}``
+    Only readings that those windows hold are read; the last ones reach past
+    midnight by their size. Each output is written to ``root/{horizon}_per_{level}``
     partitioned by the UTC day of ``window_start``; rerunning a day replaces that
     day in every table and nothing else. Returns the union of what was written.
     """
     lo = F.lit(first_day.isoformat()).cast("timestamp")
     hi = F.lit((last_day + timedelta(days=1)).isoformat()).cast("timestamp")
     longest = max(size for size, _ in windows.HORIZONS.values())
-    needed = readings.where((F.col("event_ts") >= lo - F.expr(f"INTERVAL {longest} SECONDS"))
-                            & (F.col("event_ts") < hi))
+    needed = readings.where((F.col("event_ts") >= lo)
+                            & (F.col("event_ts") < hi + F.expr(f"INTERVAL {longest} SECONDS")))
+    days = [first_day + timedelta(days=k) for k in range((last_day - first_day).days + 1)]
     parts = []
     for level, horizon in BACKFILL_OUTPUTS:
         size, slide = windows.HORIZONS[horizon]
@@ -75,7 +76,7 @@ def backfill_windows(readings: DataFrame, first_day: date, last_day: date, root:
         means = windows.window_means(needed, keys, size, slide)
         start_ts = F.timestamp_seconds("window_start")
         means = means.where((start_ts >= lo) & (start_ts < hi)).withColumn("window_day", F.to_date(start_ts))
-        overwrite_partitions(means, f"{root}/{horizon}_per_{level}", ["window_day"])
+        replace_days(means, f"{root}/{horizon}_per_{level}", "window_day", days)
         written = means.sparkSession.read.parquet(f"{root}/{horizon}_per_{level}")
         written = written.where((F.col("window_day") >= F.lit(first_day)) & (F.col("window_day") <= F.lit(last_day)))
         room = F.col("room") if level == "room" else F.lit(None).cast("string")

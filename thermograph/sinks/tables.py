@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -28,6 +30,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_days(df: DataFrame, path: str, column: str, days: list[date]) -> None:
+    """Write ``df``, partitioned by date ``column``, and leave no earlier rows of ``days``.
+
+    A day without new rows is overwritten by an empty partition.
+    """
+    overwrite_partitions(df, path, [column])
+    filled = {r[0] for r in df.sparkSession.read.schema(df.schema).parquet(path)
+              .where(F.col(column).isin(days)).select(column).distinct().collect()}
+    written = {r[0] for r in df.select(column).distinct().collect()}
+    for day in sorted(filled - written):
+        df.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -48,22 +48,19 @@ class WindowSpec:
 
 
 def measure_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                   max_files_per_trigger: int | None = None,
-                   copy_horizon: str = "1 hour") -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The measure feed as a stream, with copies of a broker record dropped.
 
     ``pattern`` selects files in ``folder`` (for example ``measure_log*.parquet``).
-    Copies share ``seq`` and ``ingest_ts``; state for a ``seq`` is kept for
-    ``copy_horizon`` of ingest time.
+    Every ``seq`` ever read is kept in the query's state: files may land in any
+    order, so a time limit would drop late records together with the copies.
     """
     reader = spark.readStream.schema(MEASURE_LOG_SCHEMA)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.parquet(folder)
-            .withWatermark("ingest_ts", copy_horizon)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    return reader.parquet(folder).dropDuplicates(["seq"])
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
