@@ -1,7 +1,7 @@
 """Streaming window means with an arrival-exact event-time watermark.
 
 The measure feed is read as a file stream. Copies of a broker record (same
-``seq``, landed twice) are removed by Spark's ``dropDuplicatesWithinWatermark``
+``seq``, landed twice) are removed by Spark's ``dropDuplicates``
 on ``ingest_ts``, which keeps its state bounded. Each micro-batch is then
 handed to ``WindowedMeansSink.process``:
 
