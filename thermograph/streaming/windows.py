@@ -1,9 +1,8 @@
 """Streaming window means with an arrival-exact event-time watermark.
 
 The measure feed is read as a file stream. Copies of a broker record (same
-``seq``, landed twice) are removed by Spark's ``dropDuplicates``
-on ``ingest_ts``, which keeps its state bounded. Each micro-batch is then
-handed to ``WindowedMeansSink.process``:
+``seq``, landed twice) are removed by Spark's ``dropDuplicates``,
+whose state keeps every ``seq``. Each micro-batch is then handed to ``WindowedMeansSink.process``:
 
 1. decode the batch; rejects go to a quarantine table;
 2. compute for every reading the watermark in force at its arrival: the
