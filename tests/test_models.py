@@ -12,19 +12,31 @@ from thermograph.plans import enrich, models, quality
 from thermograph.plans.readings import load_readings
 
 
-def test_forecast_fit_equals_numpy_and_beats_persistence(spark, sf_mid):
-    context = models.forecast_context(spark, sf_mid)
-    pairs = forecast.training_pairs(context).toPandas()
-    coef, n = forecast.fit(forecast.training_pairs(context))
-    x = pairs[forecast.FEATURES].to_numpy(dtype=float)
-    y = pairs["next_temperature"].to_numpy(dtype=float)
-    assert n == len(pairs)
-    fitted = np.linalg.lstsq(x, y, rcond=None)[0]
-    assert np.allclose(x @ coef, x @ fitted, rtol=1e-6, atol=1e-6)
-    assert np.sum((x @ coef - y) ** 2) <= np.sum((x[:, 0] - y) ** 2) * (1 + 1e-9)
-
-
-def test_forecast_steps_iterate_the_model(spark, sf_small):
+def test_forecast_is_no_worse_than_the_last_value(spark, sf_mid):
+    context = models.forecast_context(spark, sf_mid).toPandas()
+    assert context["temperature"].max() > 1e20  # impossible values are part of the input
+    out = models.temperature_forecast(spark, sf_mid).toPandas()
+    keys = ["area", "building", "room"]
+    assert set(map(tuple, out[keys].values)) == set(map(tuple, context[keys].values))
+    last = context.rename(columns={"slice_start": "origin_slice"})[[*keys, "origin_slice", "temperature"]]
+    known = out.dropna(subset=["observed_temperature"]).merge(last, on=[*keys, "origin_slice"])
+    for _, step in known.groupby("step"):
+        ours = (step["forecast_temperature"] - step["observed_temperature"]).abs().median()
+        assert ours <= (step["temperature"] - step["observed_temperature"]).abs().median() * 1.001  # the choice uses approximate medians
+
+
+def test_forecast_learns_a_known_rule_despite_impossible_values(spark):
+    rng = np.random.default_rng(3)
+    now, outdoor, heating = rng.uniform(10, 30, 400), rng.uniform(-5, 35, 400), rng.integers(0, 5, 400)
+    rows = [(float(t), float(o), float(h), 0.0, 1.0, float(0.8 * t + 0.2 * o + 0.5 * h))
+            for t, o, h in zip(now, outdoor, heating)]
+    rows += [(1e30, 10.0, 0.0, 0.0, 1.0, 20.0), (20.0, 10.0, 0.0, 0.0, 1.0, 1e30)]
+    pairs = spark.createDataFrame(rows, [*forecast.FEATURES, "next_temperature"])
+    assert np.allclose(forecast.fit(pairs), [0.8, 0.2, 0.5, 0.0, 0.0], atol=1e-6)
+    assert forecast.fit(pairs.limit(0)).tolist() == [1, 0, 0, 0, 0]
+
+
+def test_forecast_steps_are_slices_apart(spark, sf_small):
     out = models.temperature_forecast(spark, sf_small, steps=2).toPandas()
     assert set(out["step"]) == {1, 2}
     assert (out["target_slice"] - out["origin_slice"]).dt.total_seconds().isin([5.0, 10.0]).all()
@@ -45,6 +57,14 @@ def test_anomaly_scores_match_pandas(spark):
     assert got["score"].idxmax() == 99
 
 
+def test_a_jump_of_a_steady_sensor_scores_high(spark):
+    rows = [(i, "a", "b", "1", "s", 20.0 if i < 30 else 80.0, 40.0) for i in range(31)]
+    df = spark.createDataFrame(rows, "seq long, area string, building string, room string, sensor string, "
+                                     "temperature float, humidity float").withColumn("event_ts", F.timestamp_seconds("seq"))
+    got = anomaly.scores(df).toPandas().set_index("seq")["score"]
+    assert got[30] > 100 and (got[:29] == 0).all()
+
+
 def test_fit_climate_model_equals_numpy(spark, sf_mid):
     table = enrich.expected_table(spark, sf_mid).where(F.col("weather_seq").isNotNull())
     rows = table.where(F.col("temperature").isNotNull() & F.col("prev_t").isNotNull()).select(
@@ -53,8 +73,11 @@ def test_fit_climate_model_equals_numpy(spark, sf_mid):
     got = {r.term: r.coefficient for r in enrich.fit_climate_model(spark, sf_mid).collect()
            if r.metric == "temperature"}
     coef = np.array([got[t] for t in ("prev", "outdoor", "heating", "cooling", "intercept")])
-    best = np.linalg.lstsq(x.astype(float), rows["y"].to_numpy(float), rcond=None)[0]
-    assert np.allclose(x @ coef, x @ best, rtol=1e-5, atol=1e-4)
+    x, y = x.astype(float), rows["y"].to_numpy(float)
+    length = np.sqrt((x ** 2).sum(axis=0))
+    length[length == 0] = 1
+    best = np.linalg.lstsq(x / length, y, rcond=None)[0] / length
+    assert np.sum((x @ coef - y) ** 2) <= np.sum((x @ best - y) ** 2) * (1 + 1e-9)
 
 
 def test_sketch_bounds(spark, sf_mid):

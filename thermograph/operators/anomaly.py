@@ -2,7 +2,7 @@
 
 Each reading is scored by robust z-scores: its distance from the median of its
 sensor (and of its room), divided by 1.4826 times the median absolute
-deviation. Medians and deviations come from ``percentile_approx`` sketches, so
+deviation, or by a least spread where the values hardly vary. Medians and deviations come from ``percentile_approx`` sketches, so
 impossible values such as 1e30 do not distort the baseline they are judged by,
 and a room holding a large share of the readings is summarised without being
 sorted in one task. The score is the largest absolute z-score of the reading.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 ACCURACY = 10000
 MAD_SCALE = 1.4826
 METRICS = ["temperature", "humidity"]
+LEAST_SPREAD = {"temperature": 0.1, "humidity": 0.5}
 
 
 def _medians(readings: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -36,9 +37,8 @@ def _baseline(readings: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return med.join(_spreads(readings, med, keys, prefix), on=keys)
 
 
-def _z(value, median, mad):
-    scale = F.lit(MAD_SCALE) * mad
-    return F.when(scale > 0, (value - median) / scale)
+def _z(value, median, mad, least):
+    return (value - median) / F.greatest(F.lit(MAD_SCALE) * mad, F.lit(least))
 
 
 def scores(readings: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def scores(readings: DataFrame) -> DataFrame:
     zs = []
     for prefix, level in (("s", "sensor"), ("r", "room")):
         for m in METRICS:
-            zs.append(_z(F.col(m).cast("double"), F.col(f"{prefix}_{m}_median"), F.col(f"{prefix}_{m}_mad"))
-                      .alias(f"{level}_z_{m}"))
+            zs.append(_z(F.col(m).cast("double"), F.col(f"{prefix}_{m}_median"), F.col(f"{prefix}_{m}_mad"),
+                         LEAST_SPREAD[m]).alias(f"{level}_z_{m}"))
     scored = r.select("seq", "area", "building", "room", "sensor", "event_ts",
                       F.col("temperature").cast("double").alias("temperature"),
                       F.col("humidity").cast("double").alias("humidity"), *zs)

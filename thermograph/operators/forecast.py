@@ -1,30 +1,30 @@
 """Room temperature forecasts over 5-second slices.
 
-A linear one-step model is learned from consecutive slices of every room:
+For every number of slices ahead, a linear model is learned from pairs of slices
+of a room that are so far apart:
 
-    T(next) = a T(now) + b outdoor + c heating + d cooling + e
+    T(later) = a T(now) + b outdoor + c heating + d cooling + e
 
 with the outdoor temperature and the HVAC levels in force at the end of the
-current slice. The fit uses the normal equations: their sums are one
-distributed aggregation; the small system is solved on the driver with the
-pseudo-inverse. Forecasts iterate the model a few slices ahead from every slice
-with a temperature, holding the outdoor temperature and levels at their values
-at the origin. Persistence (``a = 1``, all else 0) is one of the candidate
-models, so the fitted one never has a larger squared error on its training
-pairs.
+current slice. Sensors now and then report impossible values such as 1e30, which
+would decide a least-squares fit alone, so the model learns from plausible pairs
+only. It is used if its median error over all pairs is smaller than that of
+repeating the last value.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermograph.operators import asof
+from thermograph.operators.model import least_squares
 from thermograph.operators.windows import ROOM_KEYS
 
-TERMS = ["current", "outdoor", "heating", "cooling", "intercept"]
 FEATURES = ["temperature", "out_tempc", "heating", "cooling", "one"]
+PERSISTENCE = np.array([1.0, 0.0, 0.0, 0.0, 0.0])
+PLAUSIBLE = (-39.0, 60.0)  # degrees; sensors report -40 and 85 when they fail
 
 
 def slice_context(room_slices: DataFrame, weather: DataFrame, settings: DataFrame) -> DataFrame:
@@ -40,39 +40,39 @@ def slice_context(room_slices: DataFrame, weather: DataFrame, settings: DataFram
                     F.col("cooling").cast("double").alias("cooling"), F.lit(1.0).alias("one"))
 
 
-def training_pairs(context: DataFrame) -> DataFrame:
-    """Each slice with the next slice's temperature (5 s later, same room), by an equi-join."""
-    nxt = context.select(*ROOM_KEYS, (F.col("slice_start") - F.expr("INTERVAL 5 SECONDS")).alias("slice_start"),
-                         F.col("temperature").alias("next_temperature"))
-    return context.join(nxt, on=ROOM_KEYS + ["slice_start"], how="inner")
-
-
-def fit(pairs: DataFrame) -> tuple[np.ndarray, int]:
-    """Least-squares coefficients (minimum norm) and the number of pairs used."""
-    k = len(FEATURES)
-    sums = [F.count(F.lit(1)).alias("n")]
-    for i in range(k):
-        for j in range(i, k):
-            sums.append(F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"xx_{i}_{j}"))
-        sums.append(F.sum(F.col(FEATURES[i]) * F.col("next_temperature")).alias(f"xy_{i}"))
-    row = pairs.agg(*sums).first().asDict()
-    xtx, xty = np.zeros((k, k)), np.zeros(k)
-    for i in range(k):
-        for j in range(i, k):
-            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
-        xty[i] = row[f"xy_{i}"] or 0.0
-    return np.linalg.pinv(xtx, rcond=1e-12, hermitian=True) @ xty, int(row["n"])
-
-
-def forecast(context: DataFrame, coef: np.ndarray, steps: int = 3) -> DataFrame:
-    """Forecasts 1..``steps`` slices ahead of every slice, joined to the observed mean when known."""
-    a, b, c, d, e = (float(x) for x in coef)
-    drive = (F.lit(b) * F.col("out_tempc") + F.lit(c) * F.col("heating") + F.lit(d) * F.col("cooling")
-             + F.lit(e))
-    preds, level = [], F.col("temperature")
-    for step in range(1, steps + 1):
-        level = F.lit(a) * level + drive
-        preds.append(F.struct(F.lit(step).alias("step"), level.alias("forecast")))
+def training_pairs(context: DataFrame, step: int = 1) -> DataFrame:
+    """Each slice with the temperature ``step`` slices later in the same room, by an equi-join."""
+    later = context.select(*ROOM_KEYS, (F.col("slice_start") - F.make_interval(secs=F.lit(5 * step))).alias("slice_start"),
+                           F.col("temperature").alias("next_temperature"))
+    return context.join(later, on=ROOM_KEYS + ["slice_start"], how="inner")
+
+
+def plausible(pairs: DataFrame) -> DataFrame:
+    """The pairs whose temperatures a room and its surroundings can have."""
+    low, high = PLAUSIBLE
+    return pairs.where(" AND ".join(f"{c} > {low} AND {c} < {high}"
+                                    for c in ("temperature", "next_temperature", "out_tempc")))
+
+
+def predicted(coef: np.ndarray) -> Column:
+    """The model's temperature for a slice with its context."""
+    return sum((F.lit(float(c)) * F.col(f) for c, f in zip(coef, FEATURES)), F.lit(0.0))
+
+
+def fit(pairs: DataFrame) -> np.ndarray:
+    """Coefficients of the model with the smaller median error over all pairs: fitted or persistence."""
+    fitted, n = least_squares(plausible(pairs), [F.col(c) for c in FEATURES], F.col("next_temperature"))
+    if not n:
+        return PERSISTENCE
+    error = lambda coef: F.percentile_approx(F.abs(predicted(coef) - F.col("next_temperature")), 0.5, 10000)
+    ours, last = pairs.agg(error(fitted), error(PERSISTENCE)).first()
+    return fitted if ours < last else PERSISTENCE
+
+
+def forecast(context: DataFrame, models: list[np.ndarray]) -> DataFrame:
+    """Forecasts for every slice, the k-th model's k slices ahead, joined to the observed mean when known."""
+    preds = [F.struct(F.lit(step).alias("step"), predicted(coef).alias("forecast"))
+             for step, coef in enumerate(models, 1)]
     out = context.select(*ROOM_KEYS, F.col("slice_start").alias("origin_slice"),
                          F.explode(F.array(*preds)).alias("_f"))
     out = out.select(*ROOM_KEYS, "origin_slice", F.col("_f.step").alias("step"),

@@ -24,27 +24,24 @@ SENSOR_FORMULA = {
 }
 
 
-def _gram_sums(features: list[Column], target: Column) -> list[Column]:
-    sums = [F.count(F.lit(1)).alias("n")]
-    k = len(features)
-    for i in range(k):
-        for j in range(i, k):
-            sums.append(F.sum(features[i] * features[j]).alias(f"xx_{i}_{j}"))
-        sums.append(F.sum(features[i] * target).alias(f"xy_{i}"))
-    return sums
+def least_squares(rows: DataFrame, features: list[Column], target: Column) -> tuple[np.ndarray, int]:
+    """Coefficients (minimum norm) and the number of rows; no rows give NaN.
 
-
-def _solve(row, k: int) -> tuple[np.ndarray, int]:
-    n = int(row["n"])
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for i in range(k):
-        for j in range(i, k):
-            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
-        xty[i] = row[f"xy_{i}"] or 0.0
-    if n == 0:
+    Columns are scaled to equal length before the system is solved, so one with
+    huge values does not hide what the others explain.
+    """
+    x, k = [f.cast("double") for f in features], len(features)
+    y = target.cast("double")
+    upper = [(i, j) for i in range(k) for j in range(i, k)]
+    n, *sums = rows.agg(F.count(F.lit(1)), *(F.sum(x[i] * x[j]) for i, j in upper), *(F.sum(f * y) for f in x)).first()
+    if not n:
         return np.full(k, np.nan), 0
-    return np.linalg.pinv(xtx, rcond=1e-12, hermitian=True) @ xty, n
+    xtx, xty = np.zeros((k, k)), np.array(sums[len(upper):], float)
+    for (i, j), value in zip(upper, sums):
+        xtx[i, j] = xtx[j, i] = value
+    length = np.sqrt(np.diag(xtx))
+    length[length == 0] = 1.0
+    return np.linalg.pinv(xtx / length[:, None] / length, rcond=1e-12, hermitian=True) @ (xty / length) / length, n
 
 
 def fit(spark: SparkSession, expected_df: DataFrame) -> DataFrame:
@@ -58,15 +55,10 @@ def fit(spark: SparkSession, expected_df: DataFrame) -> DataFrame:
     t_rows = base.where(F.col("temperature").isNotNull() & F.col("prev_t").isNotNull())
     h_rows = base.where(F.col("humidity").isNotNull() & F.col("prev_h").isNotNull())
     one = F.lit(1.0)
-    t_feat = [F.col("prev_t"), F.col("out_tempc"), F.col("heating").cast("double"),
-              F.col("cooling").cast("double"), one]
-    h_feat = [F.col("prev_h"), F.col("out_humidity"), F.col("ventilation").cast("double"), one]
-    t_sums = t_rows.agg(*_gram_sums(t_feat, F.col("temperature").cast("double"))).first()
-    h_sums = h_rows.agg(*_gram_sums(h_feat, F.col("humidity").cast("double"))).first()
     out = []
-    for metric, terms, sums in (("temperature", TEMPERATURE_TERMS, t_sums),
-                                ("humidity", HUMIDITY_TERMS, h_sums)):
-        coef, n = _solve(sums.asDict(), len(terms))
-        for term, c in zip(terms, coef):
-            out.append((metric, term, None if np.isnan(c) else float(c), n))
+    for metric, terms, rows, features in (
+            ("temperature", TEMPERATURE_TERMS, t_rows, ["prev_t", "out_tempc", "heating", "cooling"]),
+            ("humidity", HUMIDITY_TERMS, h_rows, ["prev_h", "out_humidity", "ventilation"])):
+        coef, n = least_squares(rows, [*map(F.col, features), one], F.col(metric))
+        out += [(metric, term, None if np.isnan(c) else float(c), n) for term, c in zip(terms, coef)]
     return spark.createDataFrame(out, "metric string, term string, coefficient double, rows long")

@@ -24,8 +24,8 @@ def temperature_forecast(spark: SparkSession, data_dir: str, steps: int = 3) ->
     forecast_temperature, observed_temperature (null when that slice has none).
     """
     context = forecast_context(spark, data_dir).persist()
-    coef, _ = forecast.fit(forecast.training_pairs(context))
-    return forecast.forecast(context, coef, steps)
+    models = [forecast.fit(forecast.training_pairs(context, step)) for step in range(1, steps + 1)]
+    return forecast.forecast(context, models)
 
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
