@@ -8,7 +8,8 @@ Unigrams are discounted alike, and their loss goes to the unknown word.
 The model is never whole in one place. Texts are encoded in shards of
 half a million tokens. Each shard asks for the counts of its distinct words and bigrams, the
 count tables are summed in partitions by hash, and each shard gets back only
-its own part. An n-gram therefore travels once a shard and not once a token.
+its own part. An n-gram therefore travels once a shard and not once a token,
+as the compressed distance to the one before it.
 
 Defined results for unusual rows: a null or empty text is one end token; rows
 without an id are learned from; repeated rows count and score one by one; if no
@@ -17,10 +18,12 @@ row is held in for learning, every word is unknown; extra columns are ignored.
 
 from __future__ import annotations
 
-import uuid
+import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,33 +34,58 @@ END = np.uint64(1)  # closes a text, and is the context of its first word
 DISCOUNTED = 5  # counts up to this one are discounted by Good-Turing
 SHARD_TOKENS = 500_000  # bounds what a task holds at once
 KEYS_PER_BUCKET = 1_000_000
-SHARDS = "shard string, n_tokens long, doc_id array<long>, held_out array<boolean>, sizes binary, tokens binary, vocabulary binary"
-SCORED = ("shard string, row int, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-          "seen double, context long, times long, kept double, lower double")
+TEXTS = 1 << 20  # more than a shard can hold; a text's number is its shard's times this, plus its place
+SHARDS = "shard long, n_tokens long, doc_id array<long>, held_out array<boolean>, sizes binary, tokens binary, vocabulary binary"
+SCORED = ("text long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, seen double, "
+          "context long, times long, kept double, lower double")
+
+
+def _pack(values: np.ndarray, kind: str) -> bytes:
+    """Compressed numbers: the lowest byte of each, then the next one, as high bytes are mostly alike."""
+    data = np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize)
+    return zlib.compress(data.T.tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes, as distances."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)), "<u8")
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, "<u8"), dtype=np.uint64)
 
 
 def encode(documents: DataFrame, held_out: Column) -> DataFrame:
     """Shards of texts as numbers into a vocabulary of their own; only ASCII letters are lower-cased."""
-    def shard(texts, ids, out) -> tuple:
+    columns = [c.split()[0] for c in SHARDS.split(", ")]
+
+    def shard(name, texts, ids, out) -> pd.DataFrame:
         vocabulary, tokens = np.unique(np.concatenate(texts), return_inverse=True)
-        return (uuid.uuid4().hex, len(tokens), ids, out, np.array([len(t) for t in texts], "<i4").tobytes(),
-                tokens.astype("<i4").tobytes(), vocabulary.tobytes())
+        row = (name, len(tokens), ids, out, _pack([len(t) for t in texts], "<i4"), _pack(tokens, "<i4"),
+               _pack_keys(vocabulary))
+        return pd.DataFrame([row], columns=columns)
 
     def pack(batches):
-        columns = [c.split()[0] for c in SHARDS.split(", ")]
+        name = TaskContext.get().partitionId() << 20
         for batch in batches:
             texts, ids, out, size = [], [], [], 0
             for doc, text, held in zip(batch["doc_id"], batch["text"], batch["held_out"]):
                 words = word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
                 if size and size + len(words) > SHARD_TOKENS:
-                    yield pd.DataFrame([shard(texts, ids, out)], columns=columns)
-                    texts, ids, out, size = [], [], [], 0
+                    yield shard(name, texts, ids, out)
+                    name, texts, ids, out, size = name + 1, [], [], [], 0
                 texts.append(np.append(words, END))
                 ids.append(None if doc is None else int(doc))
                 out.append(held)
                 size += len(words) + 1
             if texts:
-                yield pd.DataFrame([shard(texts, ids, out)], columns=columns)
+                yield shard(name, texts, ids, out)
+                name += 1
 
     rows = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text", held_out.alias("held_out"))
     return rows.mapInPandas(pack, SHARDS)
@@ -67,10 +95,10 @@ class _Shard:
     """A decoded shard: tokens, their contexts, and the distinct bigrams."""
 
     def __init__(self, row):
-        self.sizes, self.tokens = np.frombuffer(row.sizes, "<i4"), np.frombuffer(row.tokens, "<i4")
-        self.vocabulary = np.frombuffer(row.vocabulary, np.uint64)
+        self.sizes, self.tokens = _unpack(row["sizes"], "<i4"), _unpack(row["tokens"], "<i4")
+        self.vocabulary = _unpack_keys(row["vocabulary"])
         self.row = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.learned = ~np.array(row.held_out, bool)[self.row]
+        self.learned = ~np.array(row["held_out"], bool)[self.row]
         self.contexts = np.roll(self.tokens, 1)  # a text's last token is the end, the next one's first context
         pairs, self.pair = np.unique(self.contexts.astype(np.int64) << 32 | self.tokens, return_inverse=True)
         self.first, self.second = pairs >> 32, pairs & 0xFFFFFFFF
@@ -79,49 +107,50 @@ class _Shard:
             if len(pairs) else words[:0]
 
 
-def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of keys by bucket, and where each bucket starts."""
-    bucket = keys % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+def _dealt(keys: np.ndarray, buckets: int):
+    """(bucket, places of its keys in ascending order) of every bucket, a range of hashes, that has keys."""
+    order = np.argsort(keys)
+    bucket = (keys[order] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    names, starts = np.unique(bucket, return_index=True)
+    return zip(names.tolist(), np.split(order, starts[1:]))
 
 
 def count_ngrams(shards: DataFrame, buckets: int) -> DataFrame:
     """Rows (n, bucket, shard, counts, spectrum): learned counts of each shard's distinct n-grams.
 
-    One shard of those that hold an n-gram owns it and gets its count negated.
+    A count is given times four; two is added where no other shard holds the
+    n-gram, and one for a single shard of those that hold it, its owner.
     ``spectrum`` tells, once a bucket, how many n-grams occur 1, 2, ... times,
     and last the number of distinct ones and their total.
     """
     def ask(batches):
         for batch in batches:
-            for row in batch.itertuples(index=False):
+            for row in batch.to_dict("records"):
                 s, out = _Shard(row), []
                 for n, keys, used in ((1, s.vocabulary, s.tokens), (2, s.bigrams, s.pair)):
-                    counts = np.bincount(used[s.learned], minlength=len(keys)).astype("<i8")
-                    order, cut = _dealt(keys, buckets)
-                    out += [(n, b, row.shard, keys[order[i:j]].tobytes(), counts[order[i:j]].tobytes())
-                            for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))]
+                    counts = np.bincount(used[s.learned], minlength=len(keys))
+                    out += [(n, bucket, row["shard"], _pack_keys(keys[at]), _pack(counts[at], "<i4"))
+                            for bucket, at in _dealt(keys, buckets)]
                 yield pd.DataFrame(out, columns=["n", "bucket", "shard", "keys", "counts"])
 
     def total(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]])
-        counts = np.concatenate([np.frombuffer(c, "<i8") for c in group["counts"]])
+        keys = [_unpack_keys(k) for k in group["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        keys, counts = np.concatenate(keys), np.concatenate([_unpack(c, "<i4") for c in group["counts"]])
         _, first, place = np.unique(keys, return_index=True, return_inverse=True)
         sums = np.zeros(len(first), np.int64)
         np.add.at(sums, place, counts)
-        answers = sums[place]
-        answers[first] *= -1
-        ends = np.cumsum([len(k) // 8 for k in group["keys"]])
+        answers = (4 * sums + 2 * (np.bincount(place) == 1))[place]
+        answers[first] += 1
         spectrum = np.bincount(np.minimum(sums, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
         spectrum = [*spectrum.tolist(), int((sums > 0).sum()), int(sums.sum())]
         return pd.DataFrame({"n": group["n"], "bucket": group["bucket"], "shard": group["shard"],
-                             "counts": [a.tobytes() for a in np.split(answers, ends[:-1])],
+                             "counts": [_pack(a, "<i8") for a in np.split(answers, ends[:-1])],
                              "spectrum": [spectrum] + [None] * (len(group) - 1)})
 
-    asked = shards.mapInPandas(ask, "n int, bucket int, shard string, keys binary, counts binary")
+    asked = shards.mapInPandas(ask, "n int, bucket int, shard long, keys binary, counts binary")
     return asked.groupBy("n", "bucket").applyInPandas(
-        total, "n int, bucket int, shard string, counts binary, spectrum array<long>")
+        total, "n int, bucket int, shard long, counts binary, spectrum array<long>")
 
 
 def discounts(spectrum: list[int]) -> np.ndarray:
@@ -158,48 +187,46 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     lost = small + loss[1][DISCOUNTED] * (distinct - sum(spectra[1][:DISCOUNTED]))
     unknown = lost / total if total else 1.0
 
-    def rate(key, shard: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row = next(shard.itertuples(index=False))
-        s, found, owned = _Shard(row), {}, None
-        for n, keys in ((1, s.vocabulary), (2, s.bigrams)):
-            order, _ = _dealt(keys, buckets)
-            held = answers[answers["n"] == n].sort_values("bucket")["counts"]
-            found[n] = np.empty(len(keys), np.int64)
-            found[n][order] = np.concatenate([np.frombuffer(c, "<i8") for c in held])
-            owned = found[n] < 0
-            found[n] = np.abs(found[n])
-        one, two = found[1], found[2]
+    def rate(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        row, answers = shard.to_pylist()[0], answers.to_pandas().sort_values("bucket")
+        s, count, sole, owned = _Shard(row), {}, None, None
+        for n, keys in ((2, s.bigrams), (1, s.vocabulary)):
+            found = np.empty(len(keys), np.int64)
+            found[np.argsort(keys)] = np.concatenate([_unpack(c, "<i8") for c in answers["counts"][answers["n"] == n]])
+            count[n], sole = found >> 2, found & 2 > 0
+            owned = found & 1 > 0 if n == 2 else owned
+        one, two = count[1], count[2]
         single = np.where(one > 0, left(1, one) / max(total, 1), unknown)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            pair = np.where(two > 0, np.log10(left(2, two) / one[s.first]), np.log10(single[s.second]))
-        n_rows = len(s.sizes)
-        add = lambda values: np.bincount(s.row, weights=values, minlength=n_rows)
-        base = np.log10((one + 1) / (total + distinct + 1))
-        texts = pd.DataFrame({
-            "row": np.arange(n_rows), "doc_id": pd.array(list(row.doc_id), "Int64"), "held_out": list(row.held_out),
-            "n_tokens": s.sizes.astype(np.int64), "n_known": add(one[s.tokens] > 0).astype(np.int64),
-            "base_score": add(base[s.tokens]), "seen": add(pair[s.pair])})
-        # contexts whose backoff weight is still to be multiplied in, per text
-        back = (two[s.pair] == 0) & (one[s.contexts] > 0)
-        which, times = np.unique(s.row[back].astype(np.int64) << 32 | s.contexts[back], return_counts=True)
-        name = s.vocabulary.view(np.int64)
-        weights = pd.DataFrame({"row": which >> 32, "context": name[which & 0xFFFFFFFF], "times": times})
         # what this shard's own bigrams take from their contexts' weights
         mine = owned & (two > 0)
         gather = lambda values: np.bincount(s.first[mine], weights=values[mine], minlength=len(one))
         kept, lower = gather(left(2, two) / np.maximum(one[s.first], 1)), gather(single[s.second])
-        some = np.flatnonzero(kept > 0)
-        masses = pd.DataFrame({"context": name[some], "kept": kept[some], "lower": lower[some]})
-        columns = [c.split()[0] for c in SCORED.split(", ")]
-        return pd.concat([f.astype(object) for f in (texts, weights, masses)], ignore_index=True) \
-            .assign(shard=row.shard).reindex(columns=columns).astype(object).where(lambda f: f.notna(), None)
-
-    parts = saved(shards.groupBy("shard").cogroup(counts.groupBy("shard")).applyInPandas(rate, SCORED), "scored")
+        with np.errstate(divide="ignore", invalid="ignore"):
+            pair = np.where(two > 0, np.log10(left(2, two) / one[s.first]), np.log10(single[s.second]))
+            weight = np.log10((1 - kept) / (1 - lower))
+        # a word that no other shard has gets its weight here, others are summed over the shards
+        back = (two[s.pair] == 0) & (one[s.contexts] > 0)
+        seen = pair[s.pair] + np.where(back & sole[s.contexts], weight[s.contexts], 0)
+        back &= ~sole[s.contexts]
+        which, times = np.unique(s.row[back].astype(np.int64) << 32 | s.contexts[back], return_counts=True)
+        some = np.flatnonzero((kept > 0) & ~sole)
+        add = lambda values: np.bincount(s.row, weights=values, minlength=len(s.sizes))
+        base, name, text = np.log10((one + 1) / (total + distinct + 1)), s.vocabulary.view(np.int64), row["shard"] * TEXTS
+        return pa.concat_tables([
+            pa.table({"text": text + np.arange(len(s.sizes)), "doc_id": pa.array(row["doc_id"], pa.int64()),
+                      "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": s.sizes.astype(np.int64),
+                      "n_known": add(one[s.tokens] > 0).astype(np.int64), "base_score": add(base[s.tokens]),
+                      "seen": add(seen)}),
+            pa.table({"text": text + (which >> 32), "context": name[which & 0xFFFFFFFF], "times": times}),
+            pa.table({"context": name[some], "kept": kept[some], "lower": lower[some]})], promote_options="default")
+
+    answers = counts.select("shard", "n", "bucket", "counts").groupBy("shard")
+    parts = saved(shards.groupBy("shard").cogroup(answers).applyInArrow(rate, SCORED), "scored")
     backoff = parts.where("kept IS NOT NULL").groupBy("context").agg(F.sum("kept").alias("k"), F.sum("lower").alias("l")) \
         .select("context", F.log10((1 - F.col("k")) / (1 - F.col("l"))).alias("weight"))
-    further = parts.where("times IS NOT NULL").select("shard", "row", "context", "times").join(backoff, "context") \
-        .groupBy("shard", "row").agg(F.sum(F.col("times") * F.col("weight")).alias("more"))
-    return parts.where("n_tokens IS NOT NULL").join(further, ["shard", "row"], "left").select(
+    further = parts.where("times IS NOT NULL").select("text", "context", "times").join(backoff, "context") \
+        .groupBy("text").agg(F.sum(F.col("times") * F.col("weight")).alias("more"))
+    return parts.where("n_tokens IS NOT NULL").join(further, "text", "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
         "base_score", (F.col("seen") + F.coalesce("more", F.lit(0.0))).alias("score"))
 
