@@ -199,7 +199,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         single = np.where(one > 0, left(1, one) / max(total, 1), unknown)
         # what this shard's own bigrams take from their contexts' weights
         mine = owned & (two > 0)
-        gather = lambda values: np.bincount(s.first[mine], weights=values[mine], minlength=len(one))
+        gather = lambda values: np.bincount(s.first[mine], weights=values[mine], minlength=len(one)).astype(float)  # no pairs sum to whole zeros
         kept, lower = gather(left(2, two) / np.maximum(one[s.first], 1)), gather(single[s.second])
         with np.errstate(divide="ignore", invalid="ignore"):
             pair = np.where(two > 0, np.log10(left(2, two) / one[s.first]), np.log10(single[s.second]))
