@@ -199,7 +199,8 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         single = np.where(one > 0, left(1, one) / max(total, 1), unknown)
         # what this shard's own bigrams take from their contexts' weights
         mine = owned & (two > 0)
-        gather = lambda values: np.bincount(s.first[mine], weights=values[mine], minlength=len(one)).astype(float)  # no pairs sum to whole zeros
+        # as floats, because bincount gives integers where there are no pairs
+        gather = lambda values: np.bincount(s.first[mine], weights=values[mine], minlength=len(one)).astype(float)
         kept, lower = gather(left(2, two) / np.maximum(one[s.first], 1)), gather(single[s.second])
         with np.errstate(divide="ignore", invalid="ignore"):
             pair = np.where(two > 0, np.log10(left(2, two) / one[s.first]), np.log10(single[s.second]))
@@ -211,7 +212,8 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         which, times = np.unique(s.row[back].astype(np.int64) << 32 | s.contexts[back], return_counts=True)
         some = np.flatnonzero((kept > 0) & ~sole)
         add = lambda values: np.bincount(s.row, weights=values, minlength=len(s.sizes))
-        base, name, text = np.log10((one + 1) / (total + distinct + 1)), s.vocabulary.view(np.int64), row["shard"] * TEXTS
+        base = np.log10((one + 1) / (total + distinct + 1))
+        name, text = s.vocabulary.view(np.int64), row["shard"] * TEXTS
         return pa.concat_tables([
             pa.table({"text": text + np.arange(len(s.sizes)), "doc_id": pa.array(row["doc_id"], pa.int64()),
                       "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": s.sizes.astype(np.int64),
