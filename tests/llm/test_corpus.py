@@ -165,6 +165,19 @@ def test_url_rules(spark):
     assert {r.verdict for r in none.collect()} == {"allow"}
 
 
+def test_pages_take_the_label_of_the_text_they_show(spark):
+    # made-up pages and labels; page and document numbers differ on purpose
+    common = text(900, 12)
+    texts = {i: "\n".join([text(i, 30), common, f"{text(50 + i, 9)} & <{i}>"]) for i in range(6)}
+    page = lambda t: "<nav><a href='/'>Home</a></nav><p><b>" + t.replace("&", "&amp;").replace("<", "&lt;") \
+        .replace("\n", "</b><br>\n<p>") + "</p><!-- end --><footer>Imprint</footer>"
+    pages = spark.createDataFrame([(5 - i, page(t)) for i, t in texts.items()] + [(90, page(common)), (91, None)],
+                                  "page_id long, html string")
+    labels = spark.createDataFrame([(i, int(i < 2)) for i in range(5)], "doc_id long, bad int")
+    got = url_reputation.page_outcomes(pages, documents(spark, texts.items()), labels).collect()
+    assert {r.page_id: r.bad for r in got} == {5: 1, 4: 1, 3: 0, 2: 0, 1: 0} and len(got) == 5
+
+
 def test_mix_meets_targets(spark, odd):
     docs = documents(spark, [(i, text(i, 5 + i % 40)) for i in range(600)])
     rows = mixing.mix(docs.drop("mix"), shard_words=2000).select("source", "mix.*").collect()

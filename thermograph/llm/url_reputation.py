@@ -7,6 +7,11 @@ level is beta-binomial: the parent's posterior mean is the prior mean, and the
 prior's weight is fitted from how much the children really differ. A page is
 blocked when even the lower posterior bound of its host exceeds the limit.
 
+Labels belong to documents, and a page takes the label of the document whose
+text it shows. Lines and pairs of neighbouring lines are compared by hash, so
+menus and advertisements around the text do not matter. A line that many
+documents repeat counts for the first of them only, so it is compared once.
+
 Defined results for unusual rows: a null URL, or one without ``://``, has an
 empty host and path and shares the reputation of all such pages; repeated rows
 and repeated page ids are judged one by one; with no labels at all every
@@ -20,11 +25,17 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm.text import table
+from thermograph.llm.text import WHITE_SPACE, bind, saved, table
 
 # Explicit rules: verdict and host/path prefix; the longest that fits wins.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+SHOWN = 0.5  # share of a document's lines that a page must hold to show the document
+UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
+INLINE = r"(?i)</?(?:a|b|i|u|em|strong|span|small|code|font|mark|sub|sup)(?:\s[^>]*)?>"
+ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&#39;": "'", "&#x27;": "'",
+            "&amp;": "&"}  # the ampersand last, so nothing is decoded twice
+
 
 def host_of(url: Column) -> Column:
     """The part after the first ``://`` up to ``/``, ``?`` or ``#``; ASCII letters lower-cased."""
@@ -104,9 +115,47 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float
         F.col("mean").alias("unwanted_rate"), F.col("lower").alias("unwanted_lower_bound"))
 
 
+def page_text(html: Column) -> Column:
+    """The text of a page; every tag but those inside a line starts a new line."""
+    text = F.regexp_replace(F.regexp_replace(html, UNSEEN, "\n"), INLINE, "")
+    text = F.regexp_replace(text, "<[^>]*>", "\n")
+    for entity, character in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
+
+
+def line_marks(text: Column) -> Column:
+    """Distinct (mark, size) of every line and every two neighbouring lines; white space counts as one space."""
+    tidy = lambda line: F.trim(F.regexp_replace(line, WHITE_SPACE, " "))
+    lines = F.array_remove(F.transform(F.split(F.coalesce(text, F.lit("")), "[\r\n]+"), tidy), "")
+    mark = lambda *parts: F.struct(F.xxhash64(*parts).alias("mark"), sum(
+        F.coalesce(F.char_length(p), F.lit(0)) for p in parts).cast("long").alias("size"))
+    # the last line has no neighbour, and its pair equals the line alone
+    return bind(lines, lambda held: F.array_distinct(F.flatten(F.transform(
+        held, lambda line, k: F.array(mark(line), mark(line, F.get(held, k + 1)))))))
+
+
+def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (page_id, bad) of the pages that show a labelled document.
+
+    ``labels`` has (doc_id, bad), once a document. Of several documents the one
+    with the most text on the page counts.
+    """
+    known = documents.select("doc_id", line_marks(F.col("text")).alias("marks")).join(labels, "doc_id")
+    whole = F.aggregate("marks", F.lit(0).cast("long"), lambda total, m: total + m["size"])
+    owners = known.select("doc_id", "bad", whole.alias("whole"), F.explode("marks.mark").alias("mark")) \
+        .groupBy("mark").agg(F.min(F.struct("doc_id", "whole", "bad")).alias("owner"))
+    shown = pages.select("page_id", F.inline(line_marks(page_text(F.col("html"))))) \
+        .join(saved(owners, "line-owners"), "mark").dropDuplicates(["page_id", "mark"])
+    return shown.groupBy("page_id", "owner").agg(F.sum("size").alias("held")) \
+        .where(F.col("held") >= SHOWN * F.col("owner.whole")).groupBy("page_id") \
+        .agg(F.max(F.struct("held", -F.col("owner.doc_id"), F.col("owner.bad").alias("bad"))).alias("best")) \
+        .select("page_id", "best.bad")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page; a page counts as unwanted if its text is labelled toxic or of low quality."""
-    labels = table(spark, data_dir, "labels").where("doc_id IS NOT NULL") \
-        .groupBy(F.col("doc_id").alias("page_id")) \
+    """Judge every page; a page counts as unwanted if the text it shows is labelled toxic or of low quality."""
+    labels = table(spark, data_dir, "labels").groupBy("doc_id") \
         .agg(F.max(F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).otherwise(0)).alias("bad"))
-    return filter_urls(table(spark, data_dir, "pages"), labels)
+    pages = table(spark, data_dir, "pages")
+    return filter_urls(pages, saved(page_outcomes(pages, table(spark, data_dir, "documents"), labels), "outcomes"))
