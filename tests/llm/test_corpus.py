@@ -165,6 +165,15 @@ def test_url_rules(spark):
     assert {r.verdict for r in none.collect()} == {"allow"}
 
 
+def test_hosts_without_labels_follow_their_domain(spark):
+    hosts = [f"{h}.{d}.com" for d in ("spam", "fine") for h in "abcd" for _ in range(20)]
+    hosts += ["new.spam.com", "new.fine.com"]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, int("spam" in h)) for i, h in enumerate(hosts[:-2])], "page_id long, bad int")
+    got = {r.host: r.verdict for r in url_reputation.filter_urls(pages, outcomes).collect()}
+    assert got == {h: "block" if "spam" in h else "allow" for h in hosts}
+
+
 def test_pages_take_the_label_of_the_text_they_show(spark):
     # made-up pages and labels; page and document numbers differ on purpose
     common = text(900, 12)

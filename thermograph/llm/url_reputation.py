@@ -66,11 +66,13 @@ def _shrunk(counts: DataFrame, key: str, parent_mean: Column) -> DataFrame:
 
     The prior weight comes from the method of moments: when the children's
     rates spread no more than chance would spread them, the prior is strong.
+    Children without labels tell nothing about it and get the parent's mean.
     """
     counts = counts.withColumn("parent_mean", parent_mean)
     p, n, bad = F.col("parent_mean"), F.col("n"), F.col("bad")
     chance = p * (1 - p)
-    spread, noise, room = F.sum(n * F.pow(bad / n - p, 2)), F.sum(chance), F.sum((n - 1) * chance)
+    labelled = lambda value: F.sum(F.when(n > 0, value))
+    spread, noise, room = labelled(n * F.pow(bad / n - p, 2)), labelled(chance), labelled((n - 1) * chance)
     extra = F.when(room > 0, (spread - noise) / room)
     weight = counts.agg(F.when(extra > 0, F.least(F.greatest(1 / extra - 1, F.lit(1.0)), F.lit(1000.0)))
                         .otherwise(1000.0)).scalar()
@@ -80,16 +82,18 @@ def _shrunk(counts: DataFrame, key: str, parent_mean: Column) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
-    """Rows (host, mean, strength, lower) from labelled outcomes (host, bad).
+    """Rows (host, mean, strength, lower) from one row (host, bad) a page.
 
     ``lower`` is the posterior bound that the true rate of unwanted pages
-    exceeds with the confidence of ``z`` standard deviations. The counts are
+    exceeds with the confidence of ``z`` standard deviations. ``bad`` is null for
+    pages without a label; a host of such pages alone is rated by its domain,
+    suffix or the whole crawl. The counts are
     reduced per host before any other step, so a host with many pages costs no more.
     """
-    hosts = outcomes.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")) \
+    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")) \
         .withColumn("domain", F.substring_index("host", ".", -2)) \
         .withColumn("suffix", F.substring_index("host", ".", -1))
-    total = hosts.agg(F.sum("bad") / F.sum("n")).scalar()
+    total = hosts.agg(F.try_divide(F.sum("bad"), F.sum("n"))).scalar()
     count = lambda *keys: hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     under = lambda level, key: level.select(key, F.col("mean").alias("above"))
     suffixes = _shrunk(count("suffix"), "suffix", total)
@@ -102,12 +106,11 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float = 0.3) -> DataFrame:
     """Verdict for every page: the longest fitting rule's, else by host reputation.
 
-    ``outcomes`` has (page_id, bad) with bad 0 or 1, at most once a page. A host
-    without labelled pages is allowed.
+    ``outcomes`` has (page_id, bad) with bad 0 or 1, at most once a page.
     """
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    labelled = split.select("page_id", "host").join(outcomes.select("page_id", "bad"), "page_id")
-    reputation = host_reputation(labelled).select("host", "mean", "lower")
+    judged = split.select("page_id", "host").join(outcomes.select("page_id", "bad"), "page_id", "left")
+    reputation = host_reputation(judged).select("host", "mean", "lower")
     ruled = matching_rule(F.col("host"), F.col("path"), rules)
     return split.join(reputation, "host", "left").withColumn("ruled", ruled).select(
         "page_id", "host", "path", F.col("ruled.rule").alias("rule"),
