@@ -235,6 +235,19 @@ def test_decontamination(spark, odd):
     assert decontamination.find_items(odd, items.limit(0)).count() == 0
 
 
+def test_decontamination_finds_edited_ends(spark):
+    texts, items = [], []
+    for length, changed in ((50, 3), (50, 4), (50, 5), (25, 2)):  # similarities 0.88, 0.84, 0.80 and 0.83
+        for _ in range(15):
+            k = len(items)
+            item = prose(1000 + k, length)
+            items.append((k, " ".join(item)))
+            texts.append((k, " ".join(prose(2000 + k, 40) + item[:-changed] + prose(3000 + k, 40))))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_items(documents(spark, texts), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(len(items))}
+
+
 def test_pipeline_keeps_columns(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

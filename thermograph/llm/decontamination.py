@@ -1,11 +1,11 @@
 """Benchmark decontamination with built-in Spark expressions only.
 
-Documents are searched for benchmark items in three steps. Item-sized windows
-are laid wherever a document has five words in a row in common with an item; a
-window without such a run has similarity 0, so none is missed. Windows and
-items then meet by SimHash: fingerprints are cut into one block more than the
-allowed radius, so any two within the radius agree in a block. Last, the exact
-similarity of the weighted five-word shingles decides.
+Documents are searched for benchmark items in two steps. An item-sized window is
+laid wherever a document has five words in a row in common with an item; a
+window without such a run has similarity 0, so none is missed. Then the exact
+similarity of the weighted five-word shingles of window and item decides. No
+fingerprint stands between the two steps, so edited copies of any length are
+found as surely as exact ones.
 
 Defined results for unusual rows: a null or empty text holds no item; items of
 fewer than five words are too common to be evidence and never match; repeated
@@ -22,14 +22,9 @@ from pyspark.sql import functions as F
 from thermograph.llm.text import bind, saved, table, words
 
 NGRAM = 5
-RADIUS = 9
 THRESHOLD = 0.8
 BROADCAST_WORDS = 2_000_000  # a larger benchmark is joined by shuffling
 
-SIMHASH = """aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
-    aggregate(transform(window, w -> xxhash64(w)), 0, (s, h) -> s + if((shiftright(h, b) & 1L) = 1L, 1, -1)) > 0,
-    shiftleft(1L, b), 0L))"""
-
 
 def shingles(word_list: Column) -> Column:
     """Hash of every run of five words, in order; none for a shorter text."""
@@ -46,45 +41,38 @@ def similarity(a: Column, b: Column) -> Column:
     return total(F.least) / total(F.greatest)
 
 
-def _blocks(fingerprint: Column, radius: int) -> Column:
-    """(number, value) of ``radius + 1`` disjoint parts of a 64-bit fingerprint."""
-    edges = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*(F.struct(F.lit(k).alias("block"),
-                              F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("value"))
-                     for k, (a, b) in enumerate(zip(edges, edges[1:]))))
+def most_similar(a: Column, b: Column) -> Column:
+    """A quick upper bound of :func:`similarity`: every shingle of one list alone adds to the union only."""
+    alone = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+    shared = F.least(F.size(a), F.size(b))
+    return F.try_divide(shared, shared + alone)
 
 
-def find_items(documents: DataFrame, items: DataFrame, radius: int = RADIUS,
-               threshold: float = THRESHOLD) -> DataFrame:
+def find_items(documents: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Rows (doc_id, item_id, start, similarity): the best window of each item in each document.
 
     ``start`` counts words from 0.
     """
-    known = items.select("item_id", words(F.col("text")).alias("window")).where(F.size("window") >= NGRAM) \
-        .withColumn("length", F.size("window")).dropDuplicates(["item_id", "window"])
-    known = saved(known.withColumn("print", F.expr(SIMHASH)), "items")
+    known = items.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") >= NGRAM) \
+        .withColumn("length", F.size("item")).dropDuplicates(["item_id", "item"])
+    known = saved(known.withColumn("item", shingles(F.col("item"))).withColumn("version", F.xxhash64("item")), "items")
     size = known.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     small = F.broadcast if size <= BROADCAST_WORDS else lambda frame: frame
 
-    runs = known.select("length", F.posexplode(shingles(F.col("window"))).alias("offset", "run")).distinct()
+    runs = known.select("version", "length", F.posexplode("item").alias("offset", "run")).distinct()
     # the outer form keeps Spark from hashing every text twice, once to see whether it has any run
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", words(F.col("text")).alias("w"))
     placed = texts.select("doc_id", F.posexplode_outer(shingles(F.col("w"))).alias("at", "run"))
-    found = placed.join(small(runs), "run").select("doc_id", (F.col("at") - F.col("offset")).alias("at"), "length")
+    found = placed.join(small(runs), "run") \
+        .select("doc_id", (F.col("at") - F.col("offset")).alias("at"), "length", "version")
     start = F.greatest(F.lit(0), F.least(F.col("at"), F.size("w") - F.col("length")))
     windows = texts.join(saved(found.distinct(), "runs"), "doc_id") \
-        .select("doc_id", start.alias("start"), "length", F.slice("w", start + 1, F.col("length")).alias("window")) \
-        .dropDuplicates(["doc_id", "start", "length"])
-    windows = saved(windows.withColumn("print", F.expr(SIMHASH)), "windows")
-
-    keyed = lambda frame, *keep: frame.select(*keep, "length", F.inline(_blocks(F.col("print"), radius)))
-    left = keyed(windows, "doc_id", "start", "window", "print")
-    right = keyed(known, "item_id", F.col("window").alias("item"), F.col("print").alias("item_print"))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius
-    met = left.join(small(right), ["length", "block", "value"]).where(near) \
-        .dropDuplicates(["doc_id", "start", "length", "item_id"])
-    both = F.struct(shingles(F.col("window")).alias("a"), shingles(F.col("item")).alias("b"))
-    return met.withColumn("similarity", bind(both, lambda x: similarity(x["a"], x["b"]))) \
+        .select("doc_id", "version", start.alias("start"), F.slice("w", start + 1, F.col("length")).alias("window")) \
+        .distinct()
+    met = windows.join(small(known.select("version", "item_id", "item")), "version")
+    both = F.struct(shingles(F.col("window")).alias("a"), F.col("item").alias("b"))
+    exact = lambda x: F.when(most_similar(x["a"], x["b"]) >= threshold, similarity(x["a"], x["b"]))
+    return met.withColumn("similarity", bind(both, exact)) \
         .where(F.col("similarity") >= threshold).groupBy("doc_id", "item_id") \
         .agg(F.max(F.struct("similarity", -F.col("start"))).alias("best")) \
         .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.similarity")
