@@ -145,6 +145,9 @@ def test_secret_spans(spark, odd):
     key = "aB3" + "xY7z" * 9 + "Q"
     whole = f"AKIA{'A1' * 8} and {key}"
     assert [s[0] for s in credentials.secret_spans(whole)] == ["access", "key"]
+    for sign in ("=", " = ", ": ", '="'):
+        line = f"aws_access_key_id{sign}AKIA{'A1' * 8}\naws_secret_access_key{sign}{key}"
+        assert [(k, line[a:b]) for k, a, b in credentials.secret_spans(line)][-1] == ("key", key)
     assert credentials.secret_spans(f"only {key}") == []
     assert credentials.secret_spans('PassWord = "abc" token: abcdef') == [("assign", 17, 30)]
     linked = "user: bob password: hunter22 https://db.example.com"

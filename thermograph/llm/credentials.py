@@ -29,7 +29,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-KEY = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 ACCOUNT = re.compile(r"\b(?:user(?:name)?|login|account)\x20*[:=]\x20*[\"']?([\w.@-]{3,})", re.IGNORECASE | re.ASCII)
 ENDPOINT = re.compile(r"\b(?:https?|s3|ftp|postgres(?:ql)?|mysql|mongodb|redis)://[^\s\"'<>]+", re.ASCII)
 KINDS = ("assign", "access", "hex", "key", "account", "endpoint")
