@@ -28,10 +28,14 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(text: str | bytes | None) -> np.ndarray:
     """A 64-bit hash of every word, in order."""
-    global _powers
     data = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
     data = np.frombuffer(data, np.uint8)
-    starts, ends = word_bounds(data)
+    return span_hashes(data, *word_bounds(data))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end (exclusive)."""
+    global _powers
     if not len(starts):
         return np.empty(0, np.uint64)
     sizes = ends - starts
