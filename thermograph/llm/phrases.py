@@ -79,9 +79,9 @@ def parse(documents: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
         .agg(F.count("*").alias("n"))
 
 
-def _slots(words: np.ndarray, size: int, lang: np.ndarray) -> np.ndarray:
-    """The bit of every run of ``size`` words; ``lang`` holds a hash of each run's language."""
-    return (ngram_hashes(words, size) ^ lang) % np.uint64(BITMAP_BITS)
+def _slot(phrases: np.ndarray, lang: np.ndarray) -> np.ndarray:
+    """The bit of every phrase, from hashes of its words and of its language."""
+    return (phrases ^ lang) % np.uint64(BITMAP_BITS)
 
 
 def _lang_hash(lang: str) -> np.uint64:
@@ -93,10 +93,12 @@ def _frequent(phrases: DataFrame, size: int) -> np.ndarray:
     """Bitmap of the phrases' hashes, ``BITMAP_BITS`` long whatever their number."""
     def slots(batches):
         for batch in batches:
-            found = [_slots(span_hashes(data, *_words(data)), size, _lang_hash(lang))[0]
-                     for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist())
-                     for data in [np.frombuffer(phrase.encode(), np.uint8)]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["slot"])
+            langs = batch["lang"].to_pylist()
+            names = {lang: _lang_hash(lang) for lang in set(langs)}
+            data = np.frombuffer("\n".join(batch["phrase"].to_pylist()).encode(), np.uint8)
+            runs = ngram_hashes(span_hashes(data, *_words(data)), size)[::size]  # every phrase has ``size`` words
+            found = _slot(runs, np.array([names[lang] for lang in langs], np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], ["slot"])
 
     rows = phrases.select("lang", "phrase").mapInArrow(slots, "slot long") \
         .groupBy(F.expr("cast(slot div 8 as int)").alias("byte")) \
@@ -123,7 +125,7 @@ def _count(rows: list[tuple[str, str, int, int]], size: int, frequent: np.ndarra
     count = max(0, len(starts) - size + 1)
     wanted = (place < np.array(owns)[chunk])[:count] & (piece[:count] == piece[size - 1:])
     if frequent is not None and count:
-        slot = _slots(words, size - 1, lang[:len(words) - size + 2])
+        slot = _slot(ngram_hashes(words, size - 1), lang[:len(words) - size + 2])
         known = (frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
         wanted &= known[:-1] & known[1:]
     at = np.flatnonzero(wanted)
