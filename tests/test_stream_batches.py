@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,6 +16,7 @@ from thermograph.operators.windows import ROOM_KEYS
 from thermograph.plans import sql
 from thermograph.sources import tables
 from thermograph.streaming import analysis, control
+from thermograph.streaming.feeds import Endpoint
 from thermograph.streaming.windows import WindowSpec
 
 
@@ -52,15 +55,10 @@ def test_window_means_across_batches_and_a_restart(spark, sf_mid):
     feed, files = _stage(spark, log, "ingest_ts", 5, root)
     spec = WindowSpec("hourly_per_room", tuple(ROOM_KEYS), 10, 2)
     out_root = os.path.join(root, "out")
-    _publish(files, 3)
-    started = analysis.start_outputs(spark, feed, out_root, None, [spec], max_files_per_trigger=1)
-    analysis.await_outputs(spark, started)
-    _publish(files, 5)
-    started = analysis.start_outputs(spark, feed, out_root, None, [spec], max_files_per_trigger=1)
-    analysis.await_outputs(spark, started)
-    analysis.flush_outputs(spark, started)
-    sink = started[0][1]
-    got = sink.output(spark, spec).select("window_start", "window_end", *ROOM_KEYS, "humidity", "temperature")
+    for upto in (3, 4, 5):
+        _publish(files, upto)
+        analysis.run(spark, feed, out_root, None, [spec], feed_ended=upto == 5, max_files_per_trigger=1)
+    got = analysis.output(spark, out_root, spec).drop("readings")
     assert got.groupBy("window_start", *ROOM_KEYS).count().where("count > 1").count() == 0
     assert_same(spark_result(got), duckdb_result(sf_mid, sql.STREAM_WINDOW_MEANS_SQL),
                 ["window_start"] + ROOM_KEYS)
@@ -70,9 +68,31 @@ def test_room_controller_corrects_late_rows_across_batches(spark, sf_mid):
     root = session.scratch_path(spark, "batches-controller")
     log = tables.building_log(spark, sf_mid)
     feed, files = _stage(spark, log, "seq", 4, root)
-    _publish(files, 4)
-    got = control.run_room_controller(spark, feed, os.path.join(root, "ctl"), pattern=None,
-                                      max_files_per_trigger=1)
+    source = Endpoint("parquet", {"path": feed, "maxFilesPerTrigger": "1"})
+    for upto in (2, 4):
+        _publish(files, upto)
+        got = control.run_room_controller(spark, source, os.path.join(root, "ctl"))
     bridged = messages.bridge_measures(log)
     want = hvac.messages(hvac.settings(slices.room_slices(decode.readings(bridged))))
     assert_same(spark_result(got), spark_result(want), ["area", "building", "topic", "publish_ts"])
+
+
+def test_idle_room_needs_no_new_data(spark, tmp_path):
+    row = [(1, "a", "b", "room/1/sensor/2/measure", '{"temperature":12.5,"humidity":61}', None, datetime.now(timezone.utc))]
+    spark.createDataFrame(row, tables.BUILDING_LOG_SCHEMA).write.parquet(f"{tmp_path}/log")
+    queries = []
+    try:
+        for query in control.start_room_controller(spark, Endpoint("parquet", {"path": f"{tmp_path}/log"}),
+                                                   f"{tmp_path}/out", until_done=False):
+            queries.append(query)
+            if len(queries) == 1:
+                query.processAllAvailable()
+        for _ in range(60):
+            time.sleep(0.5)
+            issued = control.issued_messages(spark, f"{tmp_path}/out").collect()
+            if issued:
+                break
+    finally:
+        for query in queries:
+            query.stop()
+    assert [r.payload for r in issued] == ['{"heating":6,"ventilation":11,"cooling":0}']

@@ -8,6 +8,7 @@
   batch, deduplicated on the key and rewritten. The merged partitions are
   checkpointed to the shared checkpoint folder first, because Spark cannot
   overwrite a path it is still reading from.
+* ``publish_batch`` writes a stream's micro-batch under a temporary name and renames it.
 * ``VersionedTable`` keeps small state tables (one row per sensor) as numbered
   versions; a merge writes version n + 1 from version n, and readers use the
   newest complete version.
@@ -69,6 +70,33 @@ def merge_on_key(spark: SparkSession, batch: DataFrame, path: str, key: str, par
     overwrite_partitions(merged.checkpoint(eager=True), path, [partition_col])
 
 
+def _folder(spark: SparkSession, path: str):
+    """A path with its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch to ``path/batch_id=N``, which appears at once when it is complete.
+
+    A batch that is already there stays as it is, so a replay shows readers nothing new.
+    """
+    spark = df.sparkSession
+    files, target = _folder(spark, f"{path}/batch_id={batch_id}")
+    if files.exists(target):
+        return
+    hidden = f"{path}/_batch_id={batch_id}"  # readers pass over names with an underscore
+    df.write.mode("overwrite").parquet(hidden)
+    if not files.rename(_folder(spark, hidden)[1], target):
+        raise OSError(f"cannot publish {target}")
+
+
+def published(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
+    """A micro-batch written by ``publish_batch``, or None."""
+    files, target = _folder(spark, f"{path}/batch_id={batch_id}")
+    return spark.read.schema(schema).parquet(str(target)) if files.exists(target) else None
+
+
 class VersionedTable:
     """A small table stored as numbered versions under ``path/v=<n>``."""
 

@@ -15,14 +15,16 @@ Run on a cluster with::
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from thermograph import session
 from thermograph.operators.windows import BUILDING_KEYS, HORIZONS, ROOM_KEYS
-from thermograph.streaming.windows import (ArrivalMarker, WindowedMeansSink, WindowSpec, marked_stream,
-                                           measure_stream)
+from thermograph.streaming.feeds import Endpoint, append_to
+from thermograph.streaming.windows import ArrivalMarker, WindowSpec, marked_stream, measure_stream, window_means
 
 LEVELS = {"room": tuple(ROOM_KEYS), "building": tuple(BUILDING_KEYS)}
 ANALYSIS_COLUMNS = ["level", "horizon", "window_start", "window_end", "area", "building", "room",
@@ -38,51 +40,29 @@ def analysis_specs() -> list[tuple[str, str, WindowSpec]]:
     return out
 
 
-def _sink_root(output_root: str, spec: WindowSpec) -> str:
-    return f"{output_root.rstrip('/')}/{spec.name}"
+def mark_arrivals(spark: SparkSession, feed_folder: str, output_root: str, pattern: str | None = None,
+                  delay_seconds: int = 3600, max_ahead_seconds: int = 3600, until_done: bool = True,
+                  max_files_per_trigger: int | None = None) -> tuple[ArrivalMarker, StreamingQuery]:
+    """Start the first stage, which decodes the feed once for all outputs."""
+    session.prepare(spark)
+    marker = ArrivalMarker(f"{output_root.rstrip('/')}/marking", delay_seconds, max_ahead_seconds)
+    writer = (measure_stream(spark, feed_folder, pattern, max_files_per_trigger).writeStream
+              .queryName("windows_marking").foreachBatch(marker.process)
+              .option("checkpointLocation", f"{marker.root}/checkpoint"))
+    return marker, (writer.trigger(availableNow=True) if until_done else writer).start()
 
 
-def start_outputs(spark: SparkSession, feed_folder: str, output_root: str, pattern: str | None = None,
-                  specs: list[WindowSpec] | None = None, delay_seconds: int = 3600,
-                  max_ahead_seconds: int = 3600, available_now: bool = True,
-                  max_files_per_trigger: int | None = None, keep_dropped: bool = False):
-    """Start the marking stage and one streaming query per output; returns ``[(query, sink)]``.
+def start_outputs(spark: SparkSession, output_root: str, specs: list[WindowSpec], delay_seconds: int = 3600,
+                  until_done: bool = True) -> list[StreamingQuery]:
+    """Start one query per output over the stamped readings, each with its own checkpoint and table."""
+    root = output_root.rstrip("/")
+    marked = marked_stream(spark, f"{root}/marking")
+    return [append_to(window_means(marked, spec, delay_seconds), Endpoint("parquet", {"path": f"{root}/{spec.name}/out"}),
+                      f"{root}/{spec.name}/checkpoint", f"windows_{spec.name}", until_done) for spec in specs]
 
-    The marking stage decodes the feed once, quarantines rejects and stamps
-    each reading with its arrival watermark (``output_root/marking``); every
-    output then reads the marked readings as its own stream, with its own
-    checkpoint and tables under ``output_root/{name}``. With ``available_now``
-    the marking stage finishes before the outputs start.
-    """
-    session.prepare(spark)
-    specs = specs or [s for _, _, s in analysis_specs()]
-    marker_root = f"{output_root.rstrip('/')}/marking"
-    marker = ArrivalMarker(marker_root, delay_seconds, max_ahead_seconds)
-    stream = measure_stream(spark, feed_folder, pattern, max_files_per_trigger)
-    writer = (stream.writeStream.queryName("windows_marking").foreachBatch(marker.process)
-              .option("checkpointLocation", f"{marker_root}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    marking = writer.start()
-    if available_now:
-        await_outputs(spark, [(marking, marker)])
-    else:
-        marking.processAllAvailable()
-    started = [] if available_now else [(marking, marker)]
-    for spec in specs:
-        root = _sink_root(output_root, spec)
-        sink = WindowedMeansSink(root, [spec], delay_seconds, max_ahead_seconds, keep_dropped)
-        out = (marked_stream(spark, marker_root, max_files_per_trigger).writeStream
-               .queryName(f"windows_{spec.name}")
-               .foreachBatch(lambda df, bid, sink=sink: sink.process_marked(df, bid, marker_root))
-               .option("checkpointLocation", f"{root}/checkpoint"))
-        out = out.trigger(availableNow=True) if available_now else out.trigger(processingTime="10 seconds")
-        started.append((out.start(), sink))
-    return started
-
-
-def await_outputs(spark: SparkSession, started) -> None:
-    """Wait for the outputs; when any one fails, stop them all and raise its error."""
-    queries = [q for q, _ in started]
+
+def await_outputs(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Wait for the queries; when any one fails, stop them all and raise its error."""
     try:
         while any(q.isActive for q in queries):
             spark.streams.awaitAnyTermination()
@@ -96,37 +76,38 @@ def await_outputs(spark: SparkSession, started) -> None:
                 q.stop()
 
 
-def flush_outputs(spark: SparkSession, started, final_batch_id: int = 1 << 40) -> None:
-    """Close every window still open (the input has ended for good)."""
-    for _, sink in started:
-        if isinstance(sink, WindowedMeansSink):
-            sink.flush(spark, final_batch_id)
+def run(spark: SparkSession, feed_folder: str, output_root: str, pattern: str | None = None,
+        specs: list[WindowSpec] | None = None, delay_seconds: int = 3600, feed_ended: bool = True,
+        max_files_per_trigger: int | None = None) -> None:
+    """Bring all outputs up to date with the feed.
+
+    Unless ``feed_ended``, windows that later readings may still reach stay open;
+    called again, the run goes on where it stopped.
+    """
+    marker, marking = mark_arrivals(spark, feed_folder, output_root, pattern, delay_seconds,
+                                    max_files_per_trigger=max_files_per_trigger)
+    await_outputs(spark, [marking])
+    if feed_ended:
+        marker.close(spark)
+    await_outputs(spark, start_outputs(spark, output_root, specs or [s for _, _, s in analysis_specs()], delay_seconds))
+
+
+def output(spark: SparkSession, output_root: str, spec: WindowSpec) -> DataFrame:
+    """Everything written for one output."""
+    keys = "".join(f"{key} string, " for key in spec.keys)
+    return spark.read.schema(f"window_start long, window_end long, {keys}readings long, humidity double, temperature double") \
+        .parquet(f"{output_root.rstrip('/')}/{spec.name}/out")
 
 
 def collect_outputs(spark: SparkSession, output_root: str) -> DataFrame:
     """The union of the six outputs, tagged by level and horizon."""
     parts = []
     for level, horizon, spec in analysis_specs():
-        sink = WindowedMeansSink(_sink_root(output_root, spec), [spec])
-        out = sink.output(spark, spec)
         room = F.col("room") if "room" in spec.keys else F.lit(None).cast("string")
-        parts.append(out.select(F.lit(level).alias("level"), F.lit(horizon).alias("horizon"),
-                                "window_start", "window_end", "area", "building", room.alias("room"),
-                                "humidity", "temperature"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def run(spark: SparkSession, feed_folder: str, output_root: str, pattern: str | None = None,
-        flush: bool = True) -> DataFrame:
-    """Run the analysis over everything in the feed and return the six outputs."""
-    started = start_outputs(spark, feed_folder, output_root, pattern)
-    await_outputs(spark, started)
-    if flush:
-        flush_outputs(spark, started)
-    return collect_outputs(spark, output_root)
+        parts.append(output(spark, output_root, spec).select(
+            F.lit(level).alias("level"), F.lit(horizon).alias("horizon"), "window_start", "window_end", "area",
+            "building", room.alias("room"), "humidity", "temperature"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def main(argv: list[str]) -> None:
@@ -134,8 +115,9 @@ def main(argv: list[str]) -> None:
         raise SystemExit("usage: analysis <master> <feed_folder> <output_root>")
     master, feed, out = argv[0], argv[1], argv[2]
     spark = session.build_session(master, "window-analysis")
-    started = start_outputs(spark, feed, out, available_now=False)
-    await_outputs(spark, started)
+    _, marking = mark_arrivals(spark, feed, out, until_done=False)
+    marking.processAllAvailable()  # so that the outputs find a table to read
+    await_outputs(spark, [marking, *start_outputs(spark, out, [s for _, _, s in analysis_specs()], until_done=False)])
 
 
 if __name__ == "__main__":

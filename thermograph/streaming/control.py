@@ -1,216 +1,157 @@
-"""The streaming room controller.
-
-Slices are five-second tumbling windows per room, closed by an event-time
-watermark a few seconds behind the newest reading (``WindowedMeansSink``).
-When slices close, their levels are derived in time order per room, starting
-from the levels each room had after its previous closed slice; those levels are
-the controller's per-room state, kept in the settings table itself (partitioned
-by micro-batch), so a restart resumes from them and a replayed micro-batch
-overwrites its own settings. Slices close as the watermark passes them, so an
-idle room's last slice is flushed by the other rooms' progress.
+"""The streaming room controller, for feeds that drop late readings and for buildings that correct them.
+
+``hold_levels`` derives one setting for every closed slice of the measure feed. Slices
+come closed and in time order from a windowed aggregation; each room's last levels
+are its state.
+
+``run_room_controller`` serves a building's local traffic, where every reading counts
+however late. Each micro-batch is first summed by room and slice, so a busy room
+reaches its state as a few rows. The room's timeline then corrects the settings
+that a late reading changes. While the controller runs on, a timer publishes each
+running slice at its end, so an idle room needs no new data. A run that ends with the
+data at hand publishes running slices at once, and the next run corrects them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from thermograph.functions import levels as L
-from thermograph.operators.sequences import fill_forward, time_chunk
-from thermograph.operators.windows import ROOM_KEYS, means
+from thermograph.operators import decode, hvac, messages, slices
+from thermograph.operators.windows import ROOM_KEYS, SUM_COLUMNS
+from thermograph.sinks.tables import publish_batch
+from thermograph.sources.tables import BUILDING_LOG_SCHEMA
 from thermograph.streaming.analysis import await_outputs
-from thermograph.streaming.windows import (WindowedMeansSink, WindowSpec, _read_or_none,
-                                           _write_partition, measure_stream)
+from thermograph.streaming.feeds import Endpoint, append_to, read_feed
+from thermograph.streaming.timeline import HOUR, Timeline
+from thermograph.streaming.windows import WindowSpec
+
+SECONDS = slices.SLICE_SECONDS
+SLICES = WindowSpec("room_slices", tuple(ROOM_KEYS), SECONDS, SECONDS)
+SETTING = "slice_start timestamp, area string, building string, room string, heating int, cooling int, ventilation int"
+SUMS = ("area string, building string, room string, pane long, readings long, sum_humidity double, n_humidity long, "
+        "sum_temperature double, n_temperature long")
+NO_SUMS = (0,) * len(SUM_COLUMNS)
+ISSUED = "area string, building string, room string, revision long, pane long, heating int, cooling int, ventilation int"
+
+
+class HeldLevels(StatefulProcessor):
+    """Fills the levels that a slice leaves open with the room's last ones."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.levels = handle.getValueState("levels", "heating int, cooling int, ventilation int")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        held = self.levels.get() if self.levels.exists() else (0, 0, 0)
+        for r in sorted(rows, key=lambda r: r.slice_start):
+            held = tuple(old if new is None else new for new, old in zip((r.heating, r.cooling, r.ventilation), held))
+            yield Row(slice_start=r.slice_start, area=key[0], building=key[1], room=key[2],
+                      heating=held[0], cooling=held[1], ventilation=held[2])
+        self.levels.update(held)
+
+
+def hold_levels(closed: DataFrame, limits: L.ComfortLimits = L.DEFAULT_LIMITS) -> DataFrame:
+    """One setting for each closed slice (``slice_start``, room, ``temperature``, ``humidity``) of a stream."""
+    t, h = F.col("temperature"), F.col("humidity")
+    raw = closed.select("slice_start", *ROOM_KEYS, L.heating(t, limits).alias("heating"),
+                        L.cooling(t, limits).alias("cooling"), L.ventilation(h, limits).alias("ventilation"))
+    return raw.groupBy(*ROOM_KEYS).transformWithState(HeldLevels(), SETTING, "append", "none")
 
-SLICES = WindowSpec("room_slices", tuple(ROOM_KEYS), 5, 5)
-LEVELS = ["heating", "cooling", "ventilation"]
 
+class RoomController(Timeline):
+    """Keeps a room's slices and issues their settings, again where late readings change them."""
 
-class ControllerSink(WindowedMeansSink):
-    """Closes room slices and writes one setting per closed slice to ``settings``."""
+    start = (0, 0, 0)
 
-    def __init__(self, root: str, delay_seconds: int = 10, max_ahead_seconds: int = 3600,
-                 limits: L.ComfortLimits = L.DEFAULT_LIMITS):
-        super().__init__(root, [SLICES], delay_seconds, max_ahead_seconds)
+    def __init__(self, limits: L.ComfortLimits, timers: bool):
         self.limits = limits
+        self.timers = timers
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.handle = handle
+
+    def merge(self, known: dict, fresh: dict) -> dict:
+        return known | {pane: tuple(map(sum, zip(sums, known.get(pane, NO_SUMS)))) for pane, sums in fresh.items()}
+
+    def follow(self, events: dict, situation: tuple) -> tuple[dict, tuple]:
+        settings = {}
+        for pane, (_, humidity, n_humidity, temperature, n_temperature) in sorted(events.items()):
+            heating, cooling, ventilation = situation
+            if n_temperature:
+                mean = temperature / n_temperature
+                heating = L.whole_level(self.limits.temperature_min - mean)
+                cooling = L.whole_level(mean - self.limits.temperature_max)
+            if n_humidity:
+                ventilation = L.whole_level(humidity / n_humidity - self.limits.humidity_max)
+            settings[pane] = situation = (heating, cooling, ventilation)
+        return settings, situation
+
+    def _issue(self, key, revision: int, pane: int, setting: tuple) -> Row:
+        return Row(area=key[0], building=key[1], room=key[2], revision=revision, pane=pane,
+                   heating=setting[0], cooling=setting[1], ventilation=setting[2])
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        fresh = defaultdict(dict)
+        for r in rows:
+            hour = fresh[r.pane * 1_000_000 // HOUR]
+            hour[r.pane] = tuple(r[c] + old for c, old in zip(SUM_COLUMNS, hour.get(r.pane, NO_SUMS)))
+        revision, changed, _ = self.update(fresh)
+        now = timerValues.getCurrentProcessingTimeInMs() if self.timers else 0
+        for pane, setting in changed:
+            end = (pane + SECONDS) * 1000
+            if self.timers and now < end <= now + 2 * SECONDS * 1000:  # still running; later ends come from wrong or replayed clocks
+                self.handle.registerTimer(end)
+            else:
+                yield self._issue(key, revision, pane, setting)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        pane = expiredTimerInfo.getExpiryTimeInMs() // 1000 - SECONDS
+        events, situation, _ = self.load(pane * 1_000_000 // HOUR)
+        revision, _, _ = self.update({})
+        yield self._issue(key, revision, pane, self.follow(events, situation)[0][pane])
+
+
+def _sum_slices(root: str):
+    """A micro-batch handler that decodes local measures, puts rejects aside and sums the rest by slice."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        records = decode.classify_records(messages.bridge_measures(batch)).persist()
+        publish_batch(records.where(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS), f"{root}/rejects", batch_id)
+        publish_batch(slices.tumbling_slice_sums(records.where(F.col("reason").isNull())), f"{root}/sums", batch_id)
+        records.unpersist()
+    return process
+
+
+def start_room_controller(spark: SparkSession, source: Endpoint, root: str, limits: L.ComfortLimits = L.DEFAULT_LIMITS,
+                          until_done: bool = True):
+    """Start summing slices, then issuing settings; yields each query as it starts."""
+    writer = read_feed(spark, source, BUILDING_LOG_SCHEMA).writeStream.queryName("room_slice_sums") \
+        .foreachBatch(_sum_slices(root)).option("checkpointLocation", f"{root}/sums-checkpoint")
+    yield (writer.trigger(availableNow=True) if until_done else writer).start()
+    sums = read_feed(spark, Endpoint("parquet", {"path": f"{root}/sums", "recursiveFileLookup": "true"}), SUMS)
+    issued = sums.groupBy(*ROOM_KEYS).transformWithState(RoomController(limits, not until_done), ISSUED, "append",
+                                                         "none" if until_done else "processingTime")
+    yield append_to(issued, Endpoint("parquet", {"path": f"{root}/settings"}), f"{root}/settings-checkpoint",
+                    "room_hvac_controller", until_done)
+
 
-    def _write_out(self, sums: DataFrame, spec: WindowSpec, batch_id: int) -> None:
-        super()._write_out(sums, spec, batch_id)
-        spark = sums.sparkSession
-        closed = (spark.read.parquet(f"{self.root}/out/{spec.name}")
-                  .where(F.col("batch_id") == batch_id))
-        closed = closed.select(F.timestamp_seconds("window_start").alias("slice_start"), *ROOM_KEYS,
-                               *means(closed))
-        raw = closed.select(
-            "slice_start", *ROOM_KEYS, F.lit(False).alias("_seed"),
-            L.heating(F.col("temperature"), self.limits).alias("_heating"),
-            L.cooling(F.col("temperature"), self.limits).alias("_cooling"),
-            L.ventilation(F.col("humidity"), self.limits).alias("_ventilation"))
-        previous = _read_or_none(spark, f"{self.root}/settings")
-        if previous is not None:
-            last = (previous.where(F.col("batch_id") < batch_id)
-                    .groupBy(*ROOM_KEYS)
-                    .agg(F.max_by(F.struct("slice_start", *LEVELS), "slice_start").alias("_p")))
-            seeds = last.select(F.col("_p.slice_start").alias("slice_start"), *ROOM_KEYS,
-                                F.lit(True).alias("_seed"),
-                                *[F.col(f"_p.{lvl}").alias(f"_{lvl}") for lvl in LEVELS])
-            raw = raw.unionByName(seeds)
-        raw = raw.withColumn("_chunk", time_chunk(F.col("slice_start"), 86400))
-        held = fill_forward(raw, ROOM_KEYS, ["slice_start", "_seed"], [f"_{lvl}" for lvl in LEVELS],
-                            "_chunk")
-        settings = (held.where(~F.col("_seed"))
-                    .select("slice_start", *ROOM_KEYS,
-                            *[F.coalesce(F.col(f"_{lvl}_last"), F.lit(0)).alias(lvl) for lvl in LEVELS])
-                    .withColumn("batch_id", F.lit(batch_id)))
-        _write_partition(settings, f"{self.root}/settings", ["batch_id"])
-
-    def settings(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/settings").drop("batch_id")
-
-
-def run_controller(spark: SparkSession, feed_folder: str, pattern: str | None, root: str,
-                   delay_seconds: int = 10, flush: bool = True) -> DataFrame:
-    """Run the controller over everything in the feed and return its settings."""
-    sink = ControllerSink(root, delay_seconds)
-    stream = measure_stream(spark, feed_folder, pattern)
-    query = (stream.writeStream.queryName("room_controller").foreachBatch(sink.process)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    await_outputs(spark, [(query, sink)])
-    if flush:
-        sink.flush(spark, 1 << 40)
-    return sink.settings(spark)
-
-
-class CorrectingControllerSink:
-    """The room controller over a building's local measure traffic, re-issuing settings for late data.
-
-    Every reading counts, however late. A slice's setting is published when
-    the watermark (newest event time minus the delay) passes the slice's end.
-    When a reading arrives for a slice already published, the room's settings
-    are recomputed from that slice up to the watermark and published again, so
-    the latest setting per slice always reflects every reading received. Slice
-    sums, settings and the watermark are kept per micro-batch under ``root``.
+def run_room_controller(spark: SparkSession, source: Endpoint, root: str) -> DataFrame:
+    """Bring the settings up to date with a building log; returns the latest message of every slice.
+
+    Called again with the same ``root``, the controller goes on where it stopped.
     """
+    for query in start_room_controller(spark, source, root):
+        await_outputs(spark, [query])
+    return issued_messages(spark, root)
 
-    def __init__(self, root: str, delay_seconds: int = 10, limits: L.ComfortLimits = L.DEFAULT_LIMITS):
-        self.root = root.rstrip("/")
-        self.delay = delay_seconds
-        self.limits = limits
 
-    def _seen_before(self, spark: SparkSession, batch_id: int | None = None):
-        meta = _read_or_none(spark, f"{self.root}/meta")
-        if meta is None:
-            return None
-        if batch_id is not None:
-            meta = meta.where(F.col("batch_id") < batch_id)
-        return meta.agg(F.max("max_event_us")).first()[0]
-
-    def _mark(self, seen_us):
-        return None if seen_us is None else (seen_us - self.delay * 1_000_000) // 1_000_000
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        from thermograph.operators import decode, messages, slices
-        spark = batch.sparkSession
-        batch = batch.persist()
-        feed = messages.bridge_measures(batch)
-        records = decode.classify_records(feed).persist()
-        rejects = (records.where(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS)
-                   .withColumn("batch_id", F.lit(batch_id)))
-        _write_partition(rejects, f"{self.root}/rejects", ["batch_id"])
-        readings = records.where(F.col("reason").isNull()).select(*decode.READING_COLUMNS)
-        sums = slices.tumbling_slice_sums(readings).withColumn("batch_id", F.lit(batch_id)).persist()
-        _write_partition(sums, f"{self.root}/slices", ["batch_id"])
-        seen = self._seen_before(spark, batch_id)
-        latest = readings.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        seen_now = max([v for v in (seen, latest) if v is not None], default=None)
-        before, now = self._mark(seen), self._mark(seen_now)
-        if before is None:
-            late = None
-        else:
-            late = (sums.where(F.col("pane") + F.lit(5) <= F.lit(before))
-                    .groupBy(*ROOM_KEYS).agg(F.min("pane").alias("from_pane")))
-        if now is not None:
-            self._publish(spark, batch_id, before, now, late)
-        meta = spark.createDataFrame([(seen_now, batch_id)], "max_event_us long, batch_id long")
-        _write_partition(meta, f"{self.root}/meta", ["batch_id"])
-        sums.unpersist()
-        records.unpersist()
-        batch.unpersist()
-
-    def _publish(self, spark: SparkSession, batch_id: int, before, now, late) -> None:
-        """Publish slices closed since ``before`` up to ``now`` (both watermark seconds; ``now``
-        None means every slice), plus the slices of late rooms from their first late slice."""
-        stored = _read_or_none(spark, f"{self.root}/slices")
-        if stored is None:
-            return
-        merged = stored.drop("batch_id").groupBy(*ROOM_KEYS, "pane").agg(
-            *[F.sum(c).alias(c) for c in ("readings", "sum_humidity", "n_humidity",
-                                          "sum_temperature", "n_temperature")])
-        end = F.col("pane") + F.lit(5)
-        fresh = end > F.lit(before) if before is not None else F.lit(True)
-        if late is not None:
-            merged = merged.join(late, on=ROOM_KEYS, how="left")
-            fresh = fresh | (F.col("from_pane").isNotNull() & (F.col("pane") >= F.col("from_pane")))
-        else:
-            merged = merged.withColumn("from_pane", F.lit(None).cast("long"))
-        due = merged.where(fresh & ((end <= F.lit(now)) if now is not None else F.lit(True)))
-        closed = due.select(F.timestamp_seconds("pane").alias("slice_start"), *ROOM_KEYS, *means(due))
-        raw = closed.select(
-            "slice_start", *ROOM_KEYS, F.lit(False).alias("_seed"),
-            L.heating(F.col("temperature"), self.limits).alias("_heating"),
-            L.cooling(F.col("temperature"), self.limits).alias("_cooling"),
-            L.ventilation(F.col("humidity"), self.limits).alias("_ventilation"))
-        previous = _read_or_none(spark, f"{self.root}/settings")
-        if previous is not None:
-            current = (previous.where(F.col("batch_id") < batch_id)
-                       .groupBy(*ROOM_KEYS, "slice_start")
-                       .agg(F.max_by(F.struct(*LEVELS), "batch_id").alias("_l")))
-            starts = due.groupBy(*ROOM_KEYS).agg(F.min("pane").alias("_first"))
-            current = current.join(starts, on=ROOM_KEYS, how="inner").where(
-                F.col("slice_start") < F.timestamp_seconds("_first"))
-            seeds = (current.groupBy(*ROOM_KEYS)
-                     .agg(F.max_by(F.struct("slice_start", "_l"), "slice_start").alias("_p"))
-                     .select(F.col("_p.slice_start").alias("slice_start"), *ROOM_KEYS,
-                             F.lit(True).alias("_seed"),
-                             *[F.col(f"_p._l.{lvl}").alias(f"_{lvl}") for lvl in LEVELS]))
-            raw = raw.unionByName(seeds)
-        raw = raw.withColumn("_chunk", time_chunk(F.col("slice_start"), 86400))
-        held = fill_forward(raw, ROOM_KEYS, ["slice_start", "_seed"], [f"_{lvl}" for lvl in LEVELS], "_chunk")
-        settings = (held.where(~F.col("_seed"))
-                    .select("slice_start", *ROOM_KEYS,
-                            *[F.coalesce(F.col(f"_{lvl}_last"), F.lit(0)).alias(lvl) for lvl in LEVELS])
-                    .withColumn("batch_id", F.lit(batch_id)))
-        _write_partition(settings, f"{self.root}/settings", ["batch_id"])
-
-    def flush(self, spark: SparkSession, batch_id: int) -> None:
-        """Publish every slice not yet published, as when the feed has ended for good."""
-        self._publish(spark, batch_id, self._mark(self._seen_before(spark)), None, None)
-
-    def messages(self, spark: SparkSession) -> DataFrame:
-        """The latest published setting of every slice, as controller messages."""
-        from thermograph.operators import hvac
-        settings = (spark.read.parquet(f"{self.root}/settings")
-                    .groupBy(*ROOM_KEYS, "slice_start")
-                    .agg(F.max_by(F.struct(*LEVELS), "batch_id").alias("_l"))
-                    .select("slice_start", *ROOM_KEYS, *[F.col(f"_l.{lvl}").alias(lvl) for lvl in LEVELS]))
-        return hvac.messages(settings)
-
-
-def run_room_controller(spark: SparkSession, folder: str, root: str, delay_seconds: int = 10,
-                        pattern: str | None = "building_log.parquet", flush: bool = True,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the controller over a building log folder and return its final settings messages."""
-    from thermograph.sources.tables import BUILDING_LOG_SCHEMA
-    sink = CorrectingControllerSink(root, delay_seconds)
-    reader = spark.readStream.schema(BUILDING_LOG_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    query = (reader.parquet(folder).writeStream.queryName("room_hvac_controller")
-             .foreachBatch(sink.process).option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    await_outputs(spark, [(query, sink)])
-    if flush:
-        sink.flush(spark, 1 << 40)
-    return sink.messages(spark)
+def issued_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The latest setting issued for every slice, as controller messages."""
+    latest = spark.read.schema(ISSUED).parquet(f"{root}/settings").groupBy(*ROOM_KEYS, "pane") \
+        .agg(F.max_by(F.struct(*hvac.LEVELS), "revision").alias("last"))
+    return hvac.messages(latest.select(F.timestamp_seconds("pane").alias("slice_start"), *ROOM_KEYS, "last.*"))

@@ -1,24 +1,20 @@
-"""Streaming window means with an arrival-exact event-time watermark.
-
-The measure feed is read as a file stream. Copies of a broker record (same
-``seq``, landed twice) are removed by Spark's ``dropDuplicates``,
-whose state keeps every ``seq``. Each micro-batch is then handed to ``WindowedMeansSink.process``:
-
-1. decode the batch; rejects go to a quarantine table;
-2. compute for every reading the watermark in force at its arrival: the
-   greatest event time of earlier arrivals (previous batches included) minus
-   the delay, so the result does not depend on how the feed was cut into
-   micro-batches;
-3. copy each reading into its windows, keep only windows whose end is later
-   than that watermark, and append per-window partial sums for the batch;
-4. emit every window whose end the watermark passed during this batch, summing
-   its partials from all batches; each window is emitted once.
-
-Every write replaces only the batch's own partition (``batch_id``), so a
-micro-batch replayed after a failure overwrites its earlier attempt instead of
-adding to it; together with the stream checkpoint this gives exactly-once
-output across restarts. Partials are partitioned by the six-hour bucket of the
-window end, so emitting reads only the buckets the watermark just crossed.
+"""Streaming window means with an event-time watermark that is exact at every arrival.
+
+The measure feed is read as a stream; copies of a broker record (same ``seq``,
+landed twice) are removed by Spark's ``dropDuplicates``. Two stages follow:
+
+1. ``ArrivalMarker`` decodes each micro-batch, puts rejects aside and stamps every
+   reading with the watermark in force when it arrived: the greatest event time of
+   earlier arrivals minus the delay. How the feed is cut into micro-batches
+   doesn't matter.
+2. ``window_means`` drops the readings that a window's stamp shows to be late, then
+   groups the rest by Spark's own windowed aggregation in append mode. Open
+   windows live in Spark's state store, and each window is written once, when
+   Spark's watermark passes its end. That watermark is never ahead of the stamps,
+   because every batch of stamped readings appears at once.
+
+The pairs of readings and windows dropped as late (``late_pairs``) follow from the
+stamps alone and need no state.
 """
 
 from __future__ import annotations
@@ -27,14 +23,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from thermograph.functions.time import MICROS, epoch_floor
 from thermograph.operators import decode, quality
-from thermograph.operators.windows import SUM_COLUMNS, expand_to_windows, means, merge_sums, partial_sums
+from thermograph.sinks.tables import publish_batch, published
 from thermograph.sources.tables import MEASURE_LOG_SCHEMA
 
-END_BUCKET_SECONDS = 6 * 3600
+MARKED_SCHEMA = ("seq long, area string, building string, room string, sensor string, temperature float, "
+                 "humidity float, event_ts timestamp, ingest_ts timestamp, watermark timestamp")
+# Later than any reading: closes every window once a feed has ended for good.
+END_OF_FEED = "9000-01-01"
 
 
 @dataclass(frozen=True)
@@ -62,42 +59,11 @@ def measure_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder).dropDuplicates(["seq"])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a folder was fully written (its commit marker exists)."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
-def _write_partition(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the given partitions of a table, one file per partition written.
-
-    Rows are first clustered by the partition columns, so a micro-batch writes
-    one file per partition instead of one per task and partition.
-    """
-    (df.repartition(*partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-MARKED_SCHEMA = ("seq long, area string, building string, room string, sensor string, temperature float, "
-                 "humidity float, event_ts timestamp, ingest_ts timestamp, watermark timestamp, "
-                 "seen_through_us long, mark_batch long")
-
-
 class ArrivalMarker:
     """First stage: decode the feed, quarantine rejects and stamp each reading with its watermark.
 
-    Writes, per micro-batch, the readings with the watermark in force at their
-    arrival (``watermark``), the greatest event time seen through the batch
-    (``seen_through_us``) and the batch number (``mark_batch``) to
-    ``root/marked/batch_id=N``; rejects go to ``root/rejects``. Any number of
-    window outputs can then read the marked readings as streams of their own.
+    Below ``root``, ``marked`` holds the stamped readings, ``rejects`` the records that
+    are none, and ``seen`` the greatest event time so far, each one folder a micro-batch.
     """
 
     def __init__(self, root: str, delay_seconds: int = 3600, max_ahead_seconds: int = 3600):
@@ -105,211 +71,59 @@ class ArrivalMarker:
         self.delay = delay_seconds
         self.max_ahead = max_ahead_seconds
 
-    def _seen_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        meta = _read_or_none(spark, f"{self.root}/meta")
-        if meta is None:
-            return None
-        return meta.where(F.col("batch_id") < batch_id).agg(F.max("max_event_us")).first()[0]
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        records = decode.classify_records(batch).persist()
-        rejects = (records.where(F.col("reason").isNotNull())
-                   .select(*decode.REJECT_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
-        _write_partition(rejects, f"{self.root}/rejects", ["batch_id"])
-        readings = records.where(F.col("reason").isNull()).select(*decode.READING_COLUMNS)
-        seen = self._seen_before(spark, batch_id)
-        seen_ts = None if seen is None else F.timestamp_micros(F.lit(seen))
-        marked = quality.arrival_watermarks(readings, self.delay, self.max_ahead, seen_before=seen_ts).persist()
-        latest = marked.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        seen_now = max([t for t in (seen, latest) if t is not None], default=None)
-        rows = marked.count()
-        target = f"{self.root}/marked/batch_id={batch_id}"
-        # A replayed batch whose marked readings were fully written keeps them:
-        # rewriting would show the window outputs new files with old readings.
-        if not _is_complete(spark, target):
-            (marked.select(*decode.READING_COLUMNS, "watermark",
-                           F.lit(seen_now).cast("long").alias("seen_through_us"),
-                           F.lit(batch_id).cast("long").alias("mark_batch"))
-             .write.mode("overwrite").parquet(target))
-        # Written after the marked readings: a batch listed here is complete,
-        # with ``rows`` readings for the window outputs to consume.
-        meta = spark.createDataFrame([(seen_now, rows, batch_id)], "max_event_us long, rows long, batch_id long")
-        _write_partition(meta, f"{self.root}/meta", ["batch_id"])
-        marked.unpersist()
-        records.unpersist()
-        batch.unpersist()
-
-    def rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/rejects").drop("batch_id")
-
-
-def marked_stream(spark: SparkSession, marker_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The marked readings of an ``ArrivalMarker`` as a stream."""
-    reader = spark.readStream.schema(MARKED_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{marker_root.rstrip('/')}/marked")
-
-
-class WindowedMeansSink:
-    """Micro-batch handler keeping windowed means per ``WindowSpec`` under ``root``.
-
-    Tables under ``root``: ``meta`` (greatest event time seen, per batch),
-    ``rejects``, and per output ``partials/{name}``, ``out/{name}`` and
-    ``dropped/{name}`` (reading-window pairs dropped as late).
-    """
-
-    def __init__(self, root: str, specs: list[WindowSpec], delay_seconds: int = 3600,
-                 max_ahead_seconds: int = 3600, keep_dropped: bool = False):
-        self.root = root.rstrip("/")
-        self.specs = specs
-        self.delay = delay_seconds
-        self.max_ahead = max_ahead_seconds
-        self.keep_dropped = keep_dropped
-
-    def _seen_before(self, spark: SparkSession, batch_id: int | None = None) -> int | None:
-        """Greatest event time (epoch microseconds) of all batches before ``batch_id``."""
-        meta = _read_or_none(spark, f"{self.root}/meta")
-        if meta is None:
-            return None
-        if batch_id is not None:
-            meta = meta.where(F.col("batch_id") < batch_id)
-        return meta.agg(F.max("max_event_us")).first()[0]
-
-    def _watermark_seconds(self, seen_us: int) -> int:
-        """Whole-second floor of the watermark; a window closes when its (whole) end is at most this."""
-        return (seen_us - self.delay * MICROS) // MICROS
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The micro-batch feeds several actions; without persisting, each would
-        # re-run the stream's plan (file read and copy removal) from the start.
-        batch = batch.persist()
         records = decode.classify_records(batch).persist()
-        rejects = (records.where(F.col("reason").isNotNull())
-                   .select(*decode.REJECT_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
-        _write_partition(rejects, f"{self.root}/rejects", ["batch_id"])
+        publish_batch(records.where(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS),
+                      f"{self.root}/rejects", batch_id)
+        before = published(spark, f"{self.root}/seen", batch_id - 1, "latest timestamp")
+        seen = before.first()[0] if before else None
         readings = records.where(F.col("reason").isNull()).select(*decode.READING_COLUMNS)
-        seen = self._seen_before(spark, batch_id)
-        seen_ts = None if seen is None else F.timestamp_micros(F.lit(seen))
-        marked = quality.arrival_watermarks(readings, self.delay, self.max_ahead, seen_before=seen_ts)
-        marked = marked.persist()
-        latest = marked.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        seen_now = max([t for t in (seen, latest) if t is not None], default=None)
-        for spec in self.specs:
-            self._add_partials(marked, spec, batch_id)
-        self._emit(spark, batch_id, seen, seen_now)
-        meta = spark.createDataFrame([(seen_now, batch_id)], "max_event_us long, batch_id long")
-        _write_partition(meta, f"{self.root}/meta", ["batch_id"])
-        marked.unpersist()
+        marked = quality.arrival_watermarks(readings, self.delay, self.max_ahead, seen_before=seen)
+        publish_batch(marked.select(*decode.READING_COLUMNS, "watermark"), f"{self.root}/marked", batch_id)
+        written = published(spark, f"{self.root}/marked", batch_id, MARKED_SCHEMA)
+        publish_batch(written.agg(F.greatest(F.max("event_ts"), F.lit(seen).cast("timestamp")).alias("latest")),
+                      f"{self.root}/seen", batch_id)
         records.unpersist()
-        batch.unpersist()
 
-    def process_marked(self, batch: DataFrame, batch_id: int, marker_root: str) -> None:
-        """Second stage: add a micro-batch of marked readings to the windows and emit closed ones.
+    def close(self, spark: SparkSession) -> None:
+        """End the feed for good: one last row, which no output shows, lets every open window close."""
+        end = spark.range(1).select(F.lit(END_OF_FEED).cast("timestamp").alias("event_ts"))
+        missing = [c for c in MARKED_SCHEMA.split(", ") if not c.startswith("event_ts ")]
+        publish_batch(end.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in map(str.split, missing))),
+                      f"{self.root}/marked", 1 << 40)
 
-        Partial sums are stored per marking batch and per micro-batch of this
-        output. The watermark only advances through marking batches this output
-        has read completely (every row the marking stage reported), and through
-        all batches before them, so a marking batch split over several
-        micro-batches never closes a window early.
-        """
-        spark = batch.sparkSession
-        batch = batch.persist()
-        for spec in self.specs:
-            self._add_partials(batch, spec, batch_id, F.col("mark_batch"))
-        consumed = (batch.groupBy("mark_batch").agg(F.count(F.lit(1)).alias("rows"))
-                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        _write_partition(consumed, f"{self.root}/consumed", ["batch_id"])
-        seen = self._seen_before(spark, batch_id)
-        seen_now = self._complete_through(spark, marker_root, batch_id)
-        if seen is not None and (seen_now is None or seen_now < seen):
-            seen_now = seen
-        self._emit(spark, batch_id, seen, seen_now)
-        meta = spark.createDataFrame([(seen_now, batch_id)], "max_event_us long, batch_id long")
-        _write_partition(meta, f"{self.root}/meta", ["batch_id"])
-        batch.unpersist()
-
-    def _complete_through(self, spark: SparkSession, marker_root: str, batch_id: int) -> int | None:
-        """Greatest event time through the longest prefix of marking batches read completely."""
-        marks = spark.read.parquet(f"{marker_root.rstrip('/')}/meta").select(
-            F.col("batch_id").alias("mark_batch"), "rows", "max_event_us")
-        read = (spark.read.parquet(f"{self.root}/consumed").where(F.col("batch_id") <= batch_id)
-                .groupBy("mark_batch").agg(F.sum("rows").alias("read")))
-        status = [(r.mark_batch, r.rows == (r.read or 0), r.max_event_us)
-                  for r in marks.join(read, on="mark_batch", how="left").orderBy("mark_batch").collect()]
-        through = None
-        for expected, (mark, complete, seen_us) in enumerate(status):
-            if mark != expected or not complete:
-                break
-            through = seen_us if seen_us is not None else through
-        return through
-
-    def _add_partials(self, marked: DataFrame, spec: WindowSpec, batch_id: int, batch_key=None) -> None:
-        keys = list(spec.keys)
-        pane = spec.slide if spec.size % spec.slide == 0 else 1
-        batch_key = F.lit(batch_id).cast("long") if batch_key is None else batch_key
-        per_reading = marked.select(*keys, "event_ts", "humidity", "temperature", "watermark", "seq",
-                                    batch_key.alias("mark_batch"), F.lit(batch_id).cast("long").alias("batch_id"),
-                                    epoch_floor(F.col("event_ts"), pane).alias("pane"))
-        windows = expand_to_windows(per_reading, spec.size, spec.slide, pane)
-        end = F.timestamp_seconds(F.col("window_start") + F.lit(spec.size))
-        counted = F.col("watermark").isNull() | (end > F.col("watermark"))
-        if self.keep_dropped:
-            dropped = windows.where(~counted).select("seq", *keys, "window_start", "mark_batch", "batch_id")
-            _write_partition(dropped, f"{self.root}/dropped/{spec.name}", ["mark_batch", "batch_id"])
-        sums = partial_sums(windows.where(counted), keys + ["mark_batch", "batch_id"], F.col("window_start"))
-        sums = (sums.withColumnRenamed("pane", "window_start")
-                .withColumn("end_bucket", F.floor((F.col("window_start") + spec.size) / END_BUCKET_SECONDS)))
-        _write_partition(sums, f"{self.root}/partials/{spec.name}", ["end_bucket", "mark_batch", "batch_id"])
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        return spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/rejects")
 
-    def _closed_sums(self, spark: SparkSession, spec: WindowSpec, after, upto) -> DataFrame | None:
-        partials = _read_or_none(spark, f"{self.root}/partials/{spec.name}")
-        if partials is None:
-            return None
-        end = F.col("window_start") + F.lit(spec.size)
-        if after is not None:
-            after_s = self._watermark_seconds(after)
-            partials = partials.where((F.col("end_bucket") >= after_s // END_BUCKET_SECONDS)
-                                      & (end > F.lit(after_s)))
-        if upto is not None:
-            upto_s = self._watermark_seconds(upto)
-            partials = partials.where((F.col("end_bucket") <= upto_s // END_BUCKET_SECONDS)
-                                      & (end <= F.lit(upto_s)))
-        return merge_sums(partials.drop("end_bucket", "mark_batch", "batch_id"),
-                          list(spec.keys) + ["window_start"])
 
-    def _emit(self, spark: SparkSession, batch_id: int, seen_before, seen_now) -> None:
-        if seen_now is None or (seen_before is not None and seen_now <= seen_before):
-            return
-        for spec in self.specs:
-            sums = self._closed_sums(spark, spec, seen_before, seen_now)
-            if sums is None:
-                continue
-            self._write_out(sums, spec, batch_id)
+def marked_stream(spark: SparkSession, marker_root: str) -> DataFrame:
+    """The stamped readings of an ``ArrivalMarker`` as a stream; every trigger reads whole batches."""
+    return (spark.readStream.schema(MARKED_SCHEMA).option("recursiveFileLookup", "true")
+            .parquet(f"{marker_root.rstrip('/')}/marked"))
 
-    def _write_out(self, sums: DataFrame, spec: WindowSpec, batch_id: int) -> None:
-        out = sums.select("window_start", (F.col("window_start") + F.lit(spec.size)).alias("window_end"),
-                          *spec.keys, *SUM_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-        _write_partition(out, f"{self.root}/out/{spec.name}", ["batch_id"])
 
-    def flush(self, spark: SparkSession, batch_id: int) -> None:
-        """Emit every window still open, as when the input has ended for good."""
-        seen = self._seen_before(spark)
-        for spec in self.specs:
-            sums = self._closed_sums(spark, spec, seen, None)
-            if sums is not None:
-                self._write_out(sums, spec, batch_id)
+def _in_windows(marked: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Each reading once for every window that holds it."""
+    return marked.withColumn("window", F.window("event_ts", f"{spec.size} seconds", f"{spec.slide} seconds"))
 
-    def output(self, spark: SparkSession, spec: WindowSpec) -> DataFrame:
-        """Everything emitted for one output: window bounds, keys, readings and the means."""
-        out = spark.read.parquet(f"{self.root}/out/{spec.name}")
-        return out.select("window_start", "window_end", *spec.keys, "readings", *means(out))
 
-    def dropped(self, spark: SparkSession, spec: WindowSpec) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/dropped/{spec.name}").drop("mark_batch", "batch_id")
+def window_means(marked: DataFrame, spec: WindowSpec, delay_seconds: int = 3600) -> DataFrame:
+    """Windowed means of stamped readings, each window once it is closed; works on streams and tables.
 
-    def rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/rejects").drop("batch_id")
+    Returns ``window_start, window_end`` (epoch seconds), the keys, ``readings``,
+    ``humidity`` and ``temperature``.
+    """
+    timely = _in_windows(marked.withWatermark("event_ts", f"{delay_seconds} seconds"), spec) \
+        .where("watermark IS NULL OR window.end > watermark")
+    metric = lambda c: F.avg(F.col(c).cast("double")).alias(c)
+    return (timely.groupBy("window", *spec.keys)
+            .agg(F.count("seq").alias("readings"), metric("humidity"), metric("temperature"))
+            .select(F.unix_seconds("window.start").alias("window_start"), F.unix_seconds("window.end").alias("window_end"),
+                    *spec.keys, "readings", "humidity", "temperature"))
+
+
+def late_pairs(marked: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Every reading and window of which the reading came too late for the window."""
+    return _in_windows(marked, spec).where("window.end <= watermark") \
+        .select("seq", *spec.keys, F.unix_seconds("window.start").alias("window_start"))
