@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from collections import defaultdict
 
 import numpy as np
@@ -246,6 +248,21 @@ def test_silences_by_brute_force(spark, sf_mid):
     assert got == want
 
 
+def test_only_open_intervals_end_with_the_log(spark):
+    """A closed interval counts its readings after the log's end too."""
+    from thermograph.operators import sensors
+    at = lambda s: datetime(2026, 3, 3, 12) + timedelta(seconds=s)
+    history = spark.createDataFrame([("a", "b", "1", "r", True, at(0), at(3600)), ("a", "b", "2", "r", True, at(0), None)],
+                                    "area string, building string, sensor string, room string, is_on boolean, "
+                                    "valid_from timestamp, valid_to timestamp")
+    checked = spark.createDataFrame([("a", "b", s, "r", None, at(0), at(t)) for s in "12" for t in range(30, 3600, 30)],
+                                    "area string, building string, sensor string, room string, reason string, "
+                                    "state_from timestamp, event_ts timestamp")
+    gaps = lambda end: sensors.silences(history, checked, F.lit(at(end))).count()
+    assert gaps(100) == 0
+    assert sensors.silences(history, checked.limit(0), F.lit(at(100))).count() == 2
+
+
 def test_anchored_settings_follow_the_same_rule(spark, sf_mid):
     from thermograph.plans import control
     anchored = control.room_slices_anchored(spark, sf_mid).orderBy("slice_start").collect()

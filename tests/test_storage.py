@@ -100,3 +100,12 @@ def test_backfill_reads_past_midnight_and_clears_a_day(spark):
         got = out.where((F.col("level") == level) & (F.col("horizon") == horizon)).select(*direct.columns)
         assert_same(spark_result(got), spark_result(direct), ["window_start"])
     assert storage.backfill_windows(readings.limit(0), day, day, root).count() == 0
+
+
+def test_backfill_reaches_the_last_day_there_is(spark):
+    rows = [("a", "b", "r", datetime(*at), 20.0, 40.0) for at in ((1970, 1, 1), (2026, 3, 3, 12), (9999, 12, 31, 12))]
+    readings = spark.createDataFrame(rows, "area string, building string, room string, event_ts timestamp, "
+                                           "temperature float, humidity float")
+    root = session.scratch_path(spark, "last-day-test")
+    out = storage.backfill_windows(readings, date(1970, 1, 1), date(9999, 12, 31), root)
+    assert out.where("level = 'room' AND horizon = 'hourly'").count() == 1 + 5 + 5

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,30 +64,24 @@ def backfill_windows(readings: DataFrame, first_day: date, last_day: date, root:
     partitioned by the UTC day of ``window_start``; rerunning a day replaces that
     day in every table and nothing else. Returns the union of what was written.
     """
-    lo = F.lit(first_day.isoformat()).cast("timestamp")
-    hi = F.lit((last_day + timedelta(days=1)).isoformat()).cast("timestamp")
+    start_of = lambda day: (day - date(1970, 1, 1)).days * 86400  # whole seconds reach any day, the last one included
+    lo, hi = start_of(first_day), start_of(last_day) + 86400
     longest = max(size for size, _ in windows.HORIZONS.values())
-    needed = readings.where((F.col("event_ts") >= lo)
-                            & (F.col("event_ts") < hi + F.expr(f"INTERVAL {longest} SECONDS")))
-    days = [first_day + timedelta(days=k) for k in range((last_day - first_day).days + 1)]
+    at = F.unix_seconds("event_ts")
+    needed = readings.where((at >= lo) & (at < hi + longest)).persist()
     parts = []
     for level, horizon in BACKFILL_OUTPUTS:
         size, slide = windows.HORIZONS[horizon]
-        keys = windows.LEVEL_KEYS[level]
-        means = windows.window_means(needed, keys, size, slide)
-        start_ts = F.timestamp_seconds("window_start")
-        means = means.where((start_ts >= lo) & (start_ts < hi)).withColumn("window_day", F.to_date(start_ts))
-        replace_days(means, f"{root}/{horizon}_per_{level}", "window_day", days)
-        written = means.sparkSession.read.parquet(f"{root}/{horizon}_per_{level}")
-        written = written.where((F.col("window_day") >= F.lit(first_day)) & (F.col("window_day") <= F.lit(last_day)))
+        means = windows.window_means(needed, windows.LEVEL_KEYS[level], size, slide) \
+            .where((F.col("window_start") >= lo) & (F.col("window_start") < hi)) \
+            .withColumn("window_day", F.to_date(F.timestamp_seconds("window_start")))
+        written = replace_days(means, f"{root}/{horizon}_per_{level}", "window_day", first_day, last_day)
         room = F.col("room") if level == "room" else F.lit(None).cast("string")
         parts.append(written.select(F.lit(level).alias("level"), F.lit(horizon).alias("horizon"),
                                     "window_start", "window_end", "area", "building", room.alias("room"),
                                     "humidity", "temperature"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    needed.unpersist()
+    return reduce(DataFrame.unionByName, parts)
 
 
 def backfill_window_tables(spark: SparkSession, data_dir: str, first_day: date | None = None,

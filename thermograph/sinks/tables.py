@@ -31,17 +31,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .partitionBy(*partition_cols).parquet(path))
 
 
-def replace_days(df: DataFrame, path: str, column: str, days: list[date]) -> None:
-    """Write ``df``, partitioned by date ``column``, and leave no earlier rows of ``days``.
+def replace_days(df: DataFrame, path: str, column: str, first: date, last: date) -> DataFrame:
+    """Write ``df``, partitioned by date ``column``, in place of all rows from ``first`` to ``last``.
 
-    A day without new rows is overwritten by an empty partition.
+    A day without new rows is overwritten by an empty partition. ``df`` is computed
+    once. Returns what the table now holds for these days.
     """
+    spark = df.sparkSession
+    session.checkpoint_root(spark)
+    df = df.checkpoint()
+    table = lambda: spark.read.schema(df.schema).parquet(path).where(F.col(column).between(first, last))
+    days = lambda rows: {r[0] for r in rows.select(column).distinct().collect()}
+    before = days(table()) if read_or_none(spark, path) is not None else set()
     overwrite_partitions(df, path, [column])
-    filled = {r[0] for r in df.sparkSession.read.schema(df.schema).parquet(path)
-              .where(F.col(column).isin(days)).select(column).distinct().collect()}
-    written = {r[0] for r in df.select(column).distinct().collect()}
-    for day in sorted(filled - written):
+    for day in sorted(before - days(df)) if before else ():
         df.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+    return table()
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
