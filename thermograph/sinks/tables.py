@@ -109,10 +109,11 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def latest_version(self, spark: SparkSession) -> int | None:
-        table = read_or_none(spark, self.path)
-        if table is None:
-            return None
-        return table.agg(F.max("v")).first()[0]
+        """The newest version that was written completely."""
+        files, path = _folder(spark, self.path)
+        names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        versions = sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True)
+        return next((v for v in versions if files.exists(_folder(spark, f"{self.path}/v={v}/_SUCCESS")[1])), None)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         version = self.latest_version(spark)
