@@ -619,3 +619,48 @@ shares AS (
 )
 SELECT day, area, building, room, readings_estimate, share FROM shares WHERE share >= 0.01
 """
+
+AUDIT_BRIDGE_SQL = "WITH " + READINGS_CTE_SQL + ", " + CLASSIFIED_CTE_SQL + """,
+sent AS (
+  SELECT seq, area, building, p[2] AS room, p[4] AS sensor, payload, timezone('UTC', ingest_ts) AS sent_at,
+    CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT' ELSE false END AS readable
+  FROM classified WHERE kind = 'measure'
+),
+valued AS (
+  SELECT *,
+    CASE WHEN readable AND json_type(payload, '$.temperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(payload, '$.temperature')::DOUBLE AS FLOAT) END AS t,
+    CASE WHEN readable AND json_type(payload, '$.humidity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(payload, '$.humidity')::DOUBLE AS FLOAT) END AS h
+  FROM sent
+),
+matched AS (
+  SELECT v.seq, any_value(v.area) AS area, any_value(v.building) AS building, any_value(v.sent_at) AS sent_at,
+         any_value(v.readable) AS readable, min(r.ingest_ts) AS landed_at
+  FROM valued v LEFT JOIN readings r
+    ON v.readable AND r.area = v.area AND r.building = v.building AND r.room = v.room AND r.sensor = v.sensor
+   AND r.temperature IS NOT DISTINCT FROM v.t AND r.humidity IS NOT DISTINCT FROM v.h
+   AND r.ingest_ts BETWEEN v.sent_at - INTERVAL 1 SECOND AND v.sent_at + INTERVAL 1 DAY
+  GROUP BY v.seq
+)
+SELECT area, building, sent_at::DATE AS day, count(*) AS sent, count(*) FILTER (WHERE NOT readable) AS unreadable,
+       count(landed_at) AS landed, count(*) FILTER (WHERE readable AND landed_at IS NULL) AS lost,
+       avg((epoch_us(landed_at) - epoch_us(sent_at)) / 1e6) AS mean_delay_seconds
+FROM matched GROUP BY ALL
+"""
+
+AUDIT_ROOM_CONTROLLERS_SQL = "WITH " + HVAC_SETTINGS_CTE_SQL + ", " + HVAC_CTE_SQL + """,
+answered AS (
+  SELECT s.area, s.building, s.room, s.slice_start, any_value((s.heating, s.cooling, s.ventilation)) AS due,
+         arg_min((c.heating, c.cooling, c.ventilation), (c.ingest_ts, c.seq)) AS answer, count(c.seq) AS answers
+  FROM hvac_settings s LEFT JOIN (SELECT * FROM checked WHERE accepted) c
+    ON c.area = s.area AND c.building = s.building AND c.room = s.room
+   AND c.ingest_ts >= s.slice_start + INTERVAL 5 SECOND AND c.ingest_ts < s.slice_start + INTERVAL 10 SECOND
+  GROUP BY ALL
+)
+SELECT area, building, room, slice_start::DATE AS day, count(*) AS slices,
+       count(*) FILTER (WHERE answers > 0 AND answer = due) AS agreeing,
+       count(*) FILTER (WHERE answers > 0 AND answer <> due) AS differing,
+       count(*) FILTER (WHERE answers = 0) AS missing
+FROM answered GROUP BY ALL
+"""
