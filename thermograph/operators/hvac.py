@@ -62,6 +62,16 @@ def comfort_compliance(slices: DataFrame, limits: L.ComfortLimits = L.DEFAULT_LI
             .withColumn("share", F.col("in_range") / F.col("slices")))
 
 
+def comfort_minutes(slices: DataFrame, limits: L.ComfortLimits = L.DEFAULT_LIMITS, slice_seconds: int = 5) -> DataFrame:
+    """Minutes per room and UTC day with each metric outside the comfort range; null for a metric never measured."""
+    def minutes(metric: str, outside):
+        spent = F.count_if(outside) * F.lit(slice_seconds) / F.lit(60)
+        return F.when(F.count(metric) > 0, spent).alias(f"{metric}_minutes")
+    return (slices.groupBy(*ROOM_KEYS, utc_day(F.col("slice_start")).alias("day"))
+            .agg(minutes("temperature", ~F.col("temperature").between(limits.temperature_min, limits.temperature_max)),
+                 minutes("humidity", F.col("humidity") > limits.humidity_max)))
+
+
 def level_seconds(settings_df: DataFrame, slice_seconds: int = 5) -> DataFrame:
     """Daily level-seconds of heating, cooling and ventilation per room."""
     return (settings_df.groupBy(*ROOM_KEYS, utc_day(F.col("slice_start")).alias("day"))

@@ -40,6 +40,11 @@ def comfort_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return hvac.comfort_compliance(slices.room_slices(load_readings(spark, data_dir)))
 
 
+def room_comfort_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per day that each room's temperature and humidity spent outside the comfort range."""
+    return hvac.comfort_minutes(slices.room_slices(load_readings(spark, data_dir)))
+
+
 def hvac_level_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily level-seconds of heating, cooling and ventilation per room."""
     return hvac.level_seconds(hvac_settings(spark, data_dir))

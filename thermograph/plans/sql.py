@@ -664,3 +664,23 @@ SELECT area, building, room, slice_start::DATE AS day, count(*) AS slices,
        count(*) FILTER (WHERE answers = 0) AS missing
 FROM answered GROUP BY ALL
 """
+
+ROOM_COMFORT_MINUTES_SQL = "WITH " + ROOM_SLICES_CTE_SQL + """
+SELECT area, building, room, slice_start::DATE AS day,
+       CASE WHEN count(temperature) > 0 THEN count(*) FILTER (WHERE temperature < 19 OR temperature > 25) / 12 END
+         AS temperature_minutes,
+       CASE WHEN count(humidity) > 0 THEN count(*) FILTER (WHERE humidity > 50) / 12 END AS humidity_minutes
+FROM room_slices GROUP BY ALL
+"""
+
+ROOM_DAYS_SQL = f"""
+WITH read AS (
+  SELECT area, building, room, event_ts::DATE AS day, count(*) AS readings, count(DISTINCT sensor) AS sensors,
+         avg(temperature::DOUBLE) AS temperature, avg(humidity::DOUBLE) AS humidity
+  FROM ({DECODED_READINGS_SQL}) GROUP BY ALL
+)
+SELECT area, building, room, day, readings, sensors, temperature, humidity, temperature_minutes, humidity_minutes,
+       heating_seconds, cooling_seconds, ventilation_seconds
+FROM read JOIN ({ROOM_COMFORT_MINUTES_SQL}) USING (area, building, room, day)
+          JOIN ({HVAC_LEVEL_SECONDS_SQL}) USING (area, building, room, day)
+"""

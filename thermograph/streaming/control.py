@@ -63,6 +63,23 @@ def hold_levels(closed: DataFrame, limits: L.ComfortLimits = L.DEFAULT_LIMITS) -
     return raw.groupBy(*ROOM_KEYS).transformWithState(HeldLevels(), SETTING, "append", "none")
 
 
+def sums_of(row: Row) -> tuple:
+    """A row's sums in the order of ``SUM_COLUMNS``; a metric without values has none."""
+    return tuple(row[c] or 0 for c in SUM_COLUMNS)
+
+
+def next_levels(sums: tuple, held: tuple, limits: L.ComfortLimits) -> tuple[int, int, int]:
+    """Heating, cooling and ventilation of a slice from its sums (``SUM_COLUMNS``) and the levels before it."""
+    _, humidity, n_humidity, temperature, n_temperature = sums
+    heating, cooling, ventilation = held
+    if n_temperature:
+        mean = temperature / n_temperature
+        heating, cooling = L.whole_level(limits.temperature_min - mean), L.whole_level(mean - limits.temperature_max)
+    if n_humidity:
+        ventilation = L.whole_level(humidity / n_humidity - limits.humidity_max)
+    return heating, cooling, ventilation
+
+
 class RoomController(Timeline):
     """Keeps a room's slices and issues their settings, again where late readings change them."""
 
@@ -81,15 +98,8 @@ class RoomController(Timeline):
 
     def follow(self, events: dict, situation: tuple) -> tuple[dict, tuple]:
         settings = {}
-        for pane, (_, humidity, n_humidity, temperature, n_temperature) in sorted(events.items()):
-            heating, cooling, ventilation = situation
-            if n_temperature:
-                mean = temperature / n_temperature
-                heating = L.whole_level(self.limits.temperature_min - mean)
-                cooling = L.whole_level(mean - self.limits.temperature_max)
-            if n_humidity:
-                ventilation = L.whole_level(humidity / n_humidity - self.limits.humidity_max)
-            settings[pane] = situation = (heating, cooling, ventilation)
+        for pane, sums in sorted(events.items()):
+            settings[pane] = situation = next_levels(sums, situation, self.limits)
         return settings, situation
 
     def _issue(self, key, revision: int, pane: int, setting: tuple) -> Row:
@@ -100,7 +110,7 @@ class RoomController(Timeline):
         fresh = defaultdict(dict)
         for r in rows:
             hour = fresh[r.pane * 1_000_000 // HOUR]
-            hour[r.pane] = tuple(r[c] + old for c, old in zip(SUM_COLUMNS, hour.get(r.pane, NO_SUMS)))
+            hour[r.pane] = tuple(map(sum, zip(sums_of(r), hour.get(r.pane, NO_SUMS))))
         revision, changed, _ = self.update(fresh)
         now = timerValues.getCurrentProcessingTimeInMs() if self.timers else 0
         for pane, setting in changed:
