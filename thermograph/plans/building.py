@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermograph import session
 from thermograph.operators import messages
+from thermograph.sinks.tables import stored
 from thermograph.sources import tables
 
 
@@ -64,6 +65,9 @@ def message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.message_volume(_log(spark, data_dir))
 
 
-def bridge_building_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every building's local measure messages, qualified and merged into one feed."""
-    return messages.bridge_measures(_log(spark, data_dir))
+def bridge_building_measures(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """Every building's local measure messages, qualified and merged into one feed.
+
+    The feed is written to the table ``feed``, by default a fresh one below the checkpoint root.
+    """
+    return stored(messages.bridge_measures(_log(spark, data_dir)), feed or session.scratch_path(spark, "bridged-feed"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermograph import session
 from thermograph.operators import decode, windows
+from thermograph.sinks.tables import stored
 from thermograph.sources import tables
 
 
@@ -19,15 +20,23 @@ def load_readings(spark: SparkSession, data_dir: str, with_device_time: bool = F
     return decode.readings(tables.measure_log(spark, data_dir), with_device_time=with_device_time)
 
 
-def decode_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode measure messages into readings: location, metrics and event time."""
+def decode_measures(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Decode measure messages into readings: location, metrics and event time.
+
+    All other messages go to the table ``quarantine`` (see :func:`measure_rejects`).
+    """
+    measure_rejects(spark, data_dir, quarantine)
     return load_readings(spark, data_dir)
 
 
-def measure_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure messages that cannot become readings, with ``bad_key`` or ``bad_payload``."""
+def measure_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Measure messages that cannot become readings, with ``bad_key`` or ``bad_payload``.
+
+    They are written to the table ``quarantine``, by default a fresh one below the
+    checkpoint root, and read from there.
+    """
     session.prepare(spark)
-    return decode.rejects(tables.measure_log(spark, data_dir))
+    return stored(decode.rejects(tables.measure_log(spark, data_dir)), quarantine or session.scratch_path(spark, "measure-rejects"))
 
 
 def decode_zero_default(spark: SparkSession, data_dir: str) -> DataFrame:

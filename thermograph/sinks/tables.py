@@ -25,6 +25,12 @@ from pyspark.sql.utils import AnalysisException
 from thermograph import session
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the whole table at ``path`` and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` replacing only the partitions it contains."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

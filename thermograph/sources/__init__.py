@@ -7,7 +7,6 @@ from thermograph.sources.tables import (
     building_log,
     connection_log,
     measure_log,
-    read_stream,
     read_table,
     table_path,
 )
@@ -19,7 +18,6 @@ __all__ = [
     "building_log",
     "connection_log",
     "measure_log",
-    "read_stream",
     "read_table",
     "table_path",
 ]

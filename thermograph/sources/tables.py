@@ -42,6 +42,8 @@ CONNECTION_LOG_SCHEMA = T.StructType([
     T.StructField("event_ts", T.TimestampType()),
 ])
 
+SMALL_SCAN = 8
+
 SCHEMAS = {
     "measure_log": MEASURE_LOG_SCHEMA,
     "building_log": BUILDING_LOG_SCHEMA,
@@ -58,13 +60,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed log as a batch DataFrame with its fixed schema.
 
     A small table stored in a few large row groups scans as only a few
-    partitions, which would leave most cores idle during the CPU-heavy payload
-    parsing; such a scan is spread round-robin over the default parallelism. A
-    large input already scans as many partitions and is left as it is.
+    partitions, however small its splits, which would leave most cores idle during
+    the CPU-heavy payload parsing. Only a scan of under ``SMALL_SCAN`` partitions is
+    spread over the cores, so a large input is never shuffled for that.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SCAN):
         df = df.repartition(cores)
     return df
 
@@ -79,12 +81,3 @@ def building_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connection_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "connection_log")
-
-
-def read_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of landed files of one log as a stream, with its fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
