@@ -58,6 +58,17 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return _mix(total)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of words, as ``ngram_hashes`` gives for a run of its own length."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    sizes = ends - starts
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+    powers = np.cumprod(np.append(np.uint64(1), np.full(int(sizes.max()), _MULTIPLIER, np.uint64)))
+    return _mix(np.add.reduceat(words[np.repeat(starts, sizes) + place] * powers[np.repeat(sizes, sizes) - 1 - place], first))
+
+
 def choose_bands(threshold: float, recall: float, hashes: int = 100) -> tuple[int, int]:
     """(bands, rows): the most selective banding that finds pairs at ``threshold`` with ``recall``.
 
@@ -91,3 +102,16 @@ class Signer:
         for column in lowest.reshape(self.bands, self.rows).T:
             values = _mix(values * np.uint64(_MULTIPLIER) + column)
         return values.view(np.int64)
+
+    def sign_runs(self, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The band values of many runs of ``grams`` at once, one row a run; no run may be empty."""
+        if not len(starts):
+            return np.empty((0, self.bands), np.int64)
+        edges = np.stack((starts, ends), axis=1).ravel()
+        grams = np.append(grams, np.uint64(0))  # so that a run may end with the last one
+        lowest = np.stack([np.minimum.reduceat((grams ^ flip) * factor, edges)[::2]
+                           for flip, factor in zip(self.flip[:, 0], self.factor[:, 0])], axis=1)
+        values = np.broadcast_to(np.arange(self.bands, dtype=np.uint64), (len(starts), self.bands))
+        for k in range(self.rows):
+            values = _mix(values * np.uint64(_MULTIPLIER) + lowest[:, k::self.rows])
+        return values.view(np.int64)
