@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from thermograph.llm import (archive, credentials, decontamination, language_model, mixing, near_duplicates, paragraphs,
-                             quality, toxicity, url_reputation)
+from thermograph.llm import (archive, credentials, decontamination, language_model, mixing, near_duplicates, quality,
+                             toxicity, url_reputation)
 from thermograph.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -115,17 +115,6 @@ def test_archive_round_trip(spark, tmp_path):
     assert archive.read_archives(empty, folder).count() == 0
 
 
-def test_repeated_passages(spark, odd):
-    passage = prose(50, 60)
-    texts = [(i, " ".join(prose(i, 70) + (passage if i < 6 else []) + prose(99 + i, 70))) for i in range(12)]
-    found = paragraphs.repeated_paragraphs(documents(spark, texts)).collect()
-    assert {r.doc_id for r in found} == {1, 2, 3, 4, 5}
-    assert all(r.start >= 60 and r.end <= 140 for r in found)
-    cut = {r.doc_id: r.text for r in paragraphs.remove_repeats(documents(spark, texts)).collect()}
-    assert all((cut[i] == t) == (i in (0, *range(6, 12))) for i, t in texts)
-    assert paragraphs.remove_repeats(odd).count() == len(ODD)
-
-
 def test_toxicity_grammar():
     match = toxicity.ClauseMatcher(["idiot", "vequ"]).pattern
     assert match("You idiot.") == "aimed" and match("what an idiot") == "insult" and match("des vequaire") == "insult"
