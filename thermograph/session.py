@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Long texts go to Python workers in small batches, so a worker's memory stays low.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams keep their state on disk, so it may outgrow an executor's memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
