@@ -22,17 +22,14 @@ from pyspark.sql import functions as F
 from thermograph.operators import messages, sensors
 from thermograph.operators.sequences import running_max, seq_chunk
 from thermograph.sinks.tables import VersionedTable, overwrite_partitions, read_or_none
-from thermograph.sources.tables import BUILDING_LOG_SCHEMA, CONNECTION_LOG_SCHEMA
+from thermograph.sources.tables import BUILDING_LOG_SCHEMA, CONNECTION_LOG_SCHEMA, stream_path
 
 BUILDING = ["area", "building"]
 
 
 def log_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None) -> DataFrame:
     schema = {"building_log": BUILDING_LOG_SCHEMA, "connection_log": CONNECTION_LOG_SCHEMA}[name]
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).parquet(stream_path(folder, pattern) if pattern else folder)
 
 
 def event_envelope(building: DataFrame, connections: DataFrame) -> DataFrame:

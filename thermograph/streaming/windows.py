@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from thermograph.operators import decode, quality
 from thermograph.sinks.tables import publish_batch, published
-from thermograph.sources.tables import MEASURE_LOG_SCHEMA
+from thermograph.sources.tables import MEASURE_LOG_SCHEMA, stream_path
 
 MARKED_SCHEMA = ("seq long, area string, building string, room string, sensor string, temperature float, "
                  "humidity float, event_ts timestamp, ingest_ts timestamp, watermark timestamp")
@@ -47,16 +47,14 @@ def measure_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The measure feed as a stream, with copies of a broker record dropped.
 
-    ``pattern`` selects files in ``folder`` (for example ``measure_log*.parquet``).
+    ``pattern`` selects files, or folders of files, in ``folder`` (for example ``measure_log*.parquet``).
     Every ``seq`` ever read is kept in the query's state: files may land in any
     order, so a time limit would drop late records together with the copies.
     """
     reader = spark.readStream.schema(MEASURE_LOG_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).dropDuplicates(["seq"])
+    return reader.parquet(stream_path(folder, pattern) if pattern else folder).dropDuplicates(["seq"])
 
 
 class ArrivalMarker:
