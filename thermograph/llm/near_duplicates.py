@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermograph.llm.bitmaps import possibly_in
 from thermograph.llm.components import connected_components
 from thermograph.llm.shingles import Signer, choose_bands, ngram_hashes, word_hashes
 from thermograph.llm.similarity import cells, links
@@ -51,7 +52,8 @@ def _with_sets(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             yield pd.DataFrame({"id": batch["doc_id"], "grams": [
                 np.unique(ngram_hashes(word_hashes(t), n)).astype("<u8").tobytes() for t in batch["text"]]})
 
-    return documents.select("doc_id", "text").where("text IS NOT NULL").join(wanted, "doc_id", "left_semi") \
+    known = documents.select("doc_id", "text").where("text IS NOT NULL")
+    return possibly_in(known, wanted, "doc_id").join(wanted, "doc_id", "left_semi") \
         .mapInPandas(gather, "id long, grams binary")
 
 
