@@ -11,9 +11,11 @@ share of all rows. Instead the timeline is cut into time chunks:
 3. over those small rows, per key, the last value of all earlier chunks;
 4. each row takes its in-chunk value, else the carried one.
 
-Step 1 partitions by ``(key, chunk)``; step 4 joins a table with one row per
-chunk on the same columns, so the large side keeps its partitioning and the
-join adds no shuffle of it (adaptive execution broadcasts the small side when
+The timeline is written out first, because steps 1 and 2 both read it and several
+carry-forwards may follow each other: otherwise each of them would double the work
+of all before it. Step 1 partitions by ``(key, chunk)``; step 4 joins a table with
+one row per chunk on the same columns, so the large side keeps its partitioning and
+the join adds no shuffle of it (adaptive execution broadcasts the small side when
 it measures small).
 """
 
@@ -23,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from thermograph import session
 from thermograph.functions.time import epoch_floor
+from thermograph.sinks.tables import stored
 
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -48,6 +52,7 @@ def fill_forward(df: DataFrame, keys: list[str], order: list[str], values: list[
     ``order`` values have no defined order between them, so ``order`` should
     end with a unique column.
     """
+    df = stored(df, session.scratch_path(df.sparkSession, "timeline"))
     part = keys + [chunk]
     frame = (Window.partitionBy(*part).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
@@ -75,6 +80,7 @@ def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, ch
     no ``keys`` the carry runs over the small per-chunk table only.
     """
     name = name or f"{value}_max"
+    df = stored(df, session.scratch_path(df.sparkSession, "timeline"))
     part = keys + [chunk]
     frame = (Window.partitionBy(*part).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
