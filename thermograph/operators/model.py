@@ -13,6 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermograph import session
+from thermograph.sinks.tables import stored
+
 # Terms of each model, in coefficient order.
 TEMPERATURE_TERMS = ["prev", "outdoor", "heating", "cooling", "intercept"]
 HUMIDITY_TERMS = ["prev", "outdoor", "ventilation", "intercept"]
@@ -51,7 +54,9 @@ def fit(spark: SparkSession, expected_df: DataFrame) -> DataFrame:
     (null when the sensor had no earlier value) and ``weather_seq``. Rows need
     the observed metric, an earlier value of it, and a weather message in force.
     """
-    base = expected_df.where(F.col("weather_seq").isNotNull())
+    base = expected_df.where(F.col("weather_seq").isNotNull()).select(
+        "temperature", "humidity", "prev_t", "prev_h", "out_tempc", "out_humidity", "heating", "cooling", "ventilation")
+    base = stored(base, session.scratch_path(spark, "model-rows"))  # both models read them
     t_rows = base.where(F.col("temperature").isNotNull() & F.col("prev_t").isNotNull())
     h_rows = base.where(F.col("humidity").isNotNull() & F.col("prev_h").isNotNull())
     one = F.lit(1.0)
