@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermograph import session
+from thermograph.sinks.tables import stored
+
 ACCURACY = 10000
 MAD_SCALE = 1.4826
 METRICS = ["temperature", "humidity"]
@@ -33,7 +36,7 @@ def _spreads(readings: DataFrame, medians: DataFrame, keys: list[str], prefix: s
 
 
 def _baseline(readings: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    med = _medians(readings, keys, prefix)
+    med = stored(_medians(readings, keys, prefix), session.scratch_path(readings.sparkSession, "medians"))
     return med.join(_spreads(readings, med, keys, prefix), on=keys)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermograph import session
 from thermograph.operators import anomaly, forecast, messages, slices
 from thermograph.plans.readings import load_readings
+from thermograph.sinks.tables import stored
 from thermograph.sources import tables
 
 
@@ -30,4 +31,5 @@ def temperature_forecast(spark: SparkSession, data_dir: str, steps: int = 3) ->
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading scored against its sensor's and its room's robust baseline."""
-    return anomaly.scores(load_readings(spark, data_dir))
+    decoded = stored(load_readings(spark, data_dir), session.scratch_path(spark, "scored-readings"))  # every baseline reads them
+    return anomaly.scores(decoded)
