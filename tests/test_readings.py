@@ -9,6 +9,7 @@ from tests.compare import assert_same, duckdb_result, spark_result
 from thermograph.operators import decode, windows
 from thermograph.plans import readings as jobs
 from thermograph.plans import sql
+from thermograph.sources import tables
 
 
 def test_decode_matches_sql(spark, sf_mid):
@@ -37,6 +38,13 @@ def test_topic_locations_match_sql(spark, sf_mid):
     assert_same(got, want, ["key"])
 
 
+def test_each_record_is_parsed_once(spark, sf_small):
+    readings = decode.readings(tables.measure_log(spark, sf_small))
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType") == 1
+    assert plan.count("split(key") == 1
+
+
 CASES = [
     # (payload, temperature, humidity, timestamp or None, is a reading)
     ('{"temperature":21.5,"humidity":40,"timestamp":100}', 21.5, 40.0, 100, True),
