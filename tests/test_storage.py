@@ -109,3 +109,10 @@ def test_backfill_reaches_the_last_day_there_is(spark):
     root = session.scratch_path(spark, "last-day-test")
     out = storage.backfill_windows(readings, date(1970, 1, 1), date(9999, 12, 31), root)
     assert out.where("level = 'room' AND horizon = 'hourly'").count() == 1 + 5 + 5
+
+
+def test_backfill_decodes_the_log_once(spark, sf_small, monkeypatch):
+    given = []
+    monkeypatch.setattr(storage, "backfill_windows", lambda readings, *_: given.append(readings))
+    storage.backfill_window_tables(spark, sf_small)
+    assert "from_json" not in given[0]._jdf.queryExecution().optimizedPlan().toString()

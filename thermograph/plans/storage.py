@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from thermograph import session
 from thermograph.operators import decode, messages, sensors, windows
 from thermograph.sinks.state import SensorStateTable
-from thermograph.sinks.tables import merge_on_key, overwrite_partitions, replace_days
+from thermograph.sinks.tables import merge_on_key, overwrite_partitions, replace_days, stored
 from thermograph.sources import tables
 
 BACKFILL_OUTPUTS = [(level, horizon) for level in ("room", "building") for horizon in windows.HORIZONS]
@@ -88,12 +88,13 @@ def backfill_window_tables(spark: SparkSession, data_dir: str, first_day: date |
                            last_day: date | None = None) -> DataFrame:
     """Backfill the six window tables for a range of UTC days (default: every day with readings)."""
     session.prepare(spark)
-    readings = decode.readings(tables.measure_log(spark, data_dir))
+    root = session.scratch_path(spark, "window-backfill")
+    readings = stored(decode.readings(tables.measure_log(spark, data_dir)), f"{root}/readings")
     if first_day is None or last_day is None:
         bounds = readings.agg(F.min(F.to_date("event_ts")), F.max(F.to_date("event_ts"))).first()
         first_day = first_day or bounds[0]
         last_day = last_day or bounds[1]
-    return backfill_windows(readings, first_day, last_day, session.scratch_path(spark, "window-backfill"))
+    return backfill_windows(readings, first_day, last_day, root)
 
 
 def upsert_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
