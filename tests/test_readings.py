@@ -165,6 +165,28 @@ def test_all_levels_equals_the_nine_queries(spark, sf_small):
             assert_same(spark_result(part), spark_result(single), ["window_start"] + keys)
 
 
+def test_all_levels_across_stretches_of_time(spark):
+    # Made-up readings: around midnight, before 1970, in rooms and buildings of equal names, and without a metric.
+    rows = [(i, area, building, room, "1", None if i % 3 else 20.0 + i, 50.0 + i, seconds)
+            for i, (area, building, room, seconds) in enumerate(
+                (a, b, r, s) for a in ("x", "y") for b in ("1", "2") for r in ("1", "2")
+                for s in (-3601, -1, 0, 3599, 3600, 4199, 4200, 86399, 86400, 86401))]
+    readings = spark.createDataFrame(rows, "seq long, area string, building string, room string, sensor string, "
+                                           "temperature float, humidity float, at long") \
+        .withColumn("event_ts", F.timestamp_seconds("at"))
+    combined = windows.all_levels(readings)
+    for level, keys in windows.LEVEL_KEYS.items():
+        for horizon, (size, slide) in windows.HORIZONS.items():
+            part = combined.where((F.col("level") == level) & (F.col("horizon") == horizon))
+            want = windows.window_means(readings, keys, size, slide, with_count=True)
+            assert_same(spark_result(part.select(*want.columns)), spark_result(want), ["window_start", *keys])
+
+
+def test_all_levels_shuffles_panes_not_windows(spark, sf_small):
+    plan = jobs.all_levels(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "window_start" in line]
+
+
 def test_weighting_is_per_reading_not_per_room(spark):
     # Room 1 reads 10 at t=100 and 20 at t=101; room 2 reads 60 at t=111.
     rows = [(1, "1", 10.0, 100), (2, "1", 20.0, 101), (3, "2", 60.0, 111)]
