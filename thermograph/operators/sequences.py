@@ -7,20 +7,20 @@ key's whole history in one task, and one room or building can hold a large
 share of all rows. Instead the timeline is cut into time chunks:
 
 1. within each ``(key, chunk)``, a running ``last(value, ignorenulls)``;
-2. per ``(key, chunk)``, the chunk's final non-null value (one small row);
-3. over those small rows, per key, the last value of all earlier chunks;
+2. the last row of each ``(key, chunk)`` holds the chunk's final non-null value;
+3. over those rows, per key, the last value of all earlier chunks;
 4. each row takes its in-chunk value, else the carried one.
 
-The timeline is written out first, because steps 1 and 2 both read it and several
+The rows of step 1 are written out, because steps 2 and 4 both read them and several
 carry-forwards may follow each other: otherwise each of them would double the work
-of all before it. Step 1 partitions by ``(key, chunk)``; step 4 joins a table with
-one row per chunk on the same columns, so the large side keeps its partitioning and
-the join adds no shuffle of it (adaptive execution broadcasts the small side when
-it measures small).
+of all before it. Only rows without a value in their own chunk, those before its first
+one, are joined in step 4; all others are finished after step 1.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -52,23 +52,20 @@ def fill_forward(df: DataFrame, keys: list[str], order: list[str], values: list[
     ``order`` values have no defined order between them, so ``order`` should
     end with a unique column.
     """
-    df = stored(df, session.scratch_path(df.sparkSession, "timeline"))
     part = keys + [chunk]
-    frame = (Window.partitionBy(*part).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    with_local = df.select("*", *[F.last(v, ignorenulls=True).over(frame).alias(f"_in_{v}")
-                                  for v in values])
-    position = F.struct(*order)
-    chunk_last = df.groupBy(*part).agg(
-        *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), position)).alias(f"_end_{v}")
-          for v in values])
+    line = Window.partitionBy(*part).orderBy(*order)
+    frame = line.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    local = df.select("*", *[F.last(v, ignorenulls=True).over(frame).alias(f"_in_{v}") for v in values],
+                      F.lead(F.lit(True)).over(line).isNull().alias("_ends"))
+    local = stored(local, session.scratch_path(df.sparkSession, "timeline"))
+    ends = local.where("_ends").select(*part, *[F.coalesce(f"_in_{v}" if inclusive else v, f"_in_{v}").alias(f"_end_{v}")
+                                                for v in values])
     earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunk_last.select(*part, *[F.last(f"_end_{v}", ignorenulls=True).over(earlier)
-                                         .alias(f"_carry_{v}") for v in values])
-    joined = with_local.join(carried, on=part, how="left")
-    return joined.select(
-        *df.columns,
-        *[F.coalesce(F.col(f"_in_{v}"), F.col(f"_carry_{v}")).alias(f"{v}{suffix}") for v in values])
+    carried = ends.select(*part, *[F.last(f"_end_{v}", ignorenulls=True).over(earlier).alias(f"_carry_{v}") for v in values])
+    known = reduce(Column.__and__, [F.col(f"_in_{v}").isNotNull() for v in values])
+    settled = local.where(known).select(*df.columns, *[F.col(f"_in_{v}").alias(f"{v}{suffix}") for v in values])
+    return settled.unionByName(local.where(~known).join(carried, on=part, how="left").select(
+        *df.columns, *[F.coalesce(f"_in_{v}", f"_carry_{v}").alias(f"{v}{suffix}") for v in values]))
 
 
 def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, chunk: str,
