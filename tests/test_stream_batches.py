@@ -17,7 +17,7 @@ from thermograph.plans import sql
 from thermograph.sources import tables
 from thermograph.streaming import analysis, control
 from thermograph.streaming.feeds import Endpoint
-from thermograph.streaming.windows import WindowSpec
+from thermograph.streaming.windows import PANE_SCHEMA, WindowSpec, sliding_means
 
 
 def _split_by(spark, df, order_col, parts, folder):
@@ -64,6 +64,33 @@ def test_window_means_across_batches_and_a_restart(spark, sf_mid):
                 ["window_start"] + ROOM_KEYS)
 
 
+def test_sliding_windows_share_their_state(spark, tmp_path):
+    """A sensor that reports every second for ten minutes opens 304 windows, but only a few stretches of them."""
+    start = int(datetime(2026, 3, 3, 12, tzinfo=timezone.utc).timestamp())
+    rows = [(k, "area/a/building/b/room/1/sensor/1/measure", f'{{"temperature":{k}}}',
+             datetime.fromtimestamp(start + k, timezone.utc)) for k in range(600)]
+    spark.createDataFrame(rows, tables.MEASURE_LOG_SCHEMA).write.parquet(f"{tmp_path}/feed")
+    spec = WindowSpec("hourly_per_room", tuple(ROOM_KEYS), 10, 2)
+    marker, marking = analysis.mark_arrivals(spark, f"{tmp_path}/feed", f"{tmp_path}/out", specs=[spec])
+    analysis.await_outputs(spark, [marking])
+    marker.close(spark)
+    query, = analysis.start_outputs(spark, f"{tmp_path}/out", [spec])
+    analysis.await_outputs(spark, [query])
+    assert max(s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"]) <= 20
+    got = {r.window_start - start: (r.readings, r.temperature) for r in analysis.output(spark, f"{tmp_path}/out", spec).collect()}
+    inside = lambda w: [k for k in range(600) if w <= k < w + 10]
+    assert got == {w: (len(inside(w)), sum(inside(w)) / len(inside(w))) for w in range(-8, 600, 2)}
+
+
+def test_late_readings_count_in_the_windows_still_open(spark):
+    """Windows of 5 s every 2 s (panes of 1 s): the late pane misses those that ended by second 104."""
+    pane = lambda at, late, value: ("a", "b", "1", at, late, 1, 0.0, 0, value, 1, datetime.fromtimestamp(at, timezone.utc))
+    panes = spark.createDataFrame([pane(101, None, 1.0), pane(101, 104, 3.0)], PANE_SCHEMA)
+    got = {r.window_start: (r.readings, r.temperature, r.humidity)
+           for r in sliding_means(panes, WindowSpec("odd", tuple(ROOM_KEYS), 5, 2)).collect()}
+    assert got == {98: (1, 1.0, None), 100: (2, 2.0, None)}
+
+
 def test_room_controller_corrects_late_rows_across_batches(spark, sf_mid):
     root = session.scratch_path(spark, "batches-controller")
     log = tables.building_log(spark, sf_mid)

@@ -2,8 +2,8 @@
 
 Three horizons (10 s every 2 s, 60 s every 10 s, 600 s every 60 s) per room and
 per building, with a one-hour event-time watermark. A marking query decodes
-the feed once and stamps each reading with its arrival watermark; each output
-is then its own streaming query over the marked readings, with its own
+the feed once, stamps each reading with its arrival watermark and sums the
+readings into panes; each output is then its own streaming query over its panes, with its own
 checkpoint, so outputs can be restarted separately; when one fails, all are
 stopped.
 
@@ -15,6 +15,7 @@ Run on a cluster with::
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermograph import session
 from thermograph.operators.windows import BUILDING_KEYS, HORIZONS, ROOM_KEYS
 from thermograph.streaming.feeds import Endpoint, append_to
-from thermograph.streaming.windows import ArrivalMarker, WindowSpec, marked_stream, measure_stream, window_means
+from thermograph.streaming.windows import ArrivalMarker, WindowSpec, measure_stream, pane_stream, sliding_means
 
 LEVELS = {"room": tuple(ROOM_KEYS), "building": tuple(BUILDING_KEYS)}
 ANALYSIS_COLUMNS = ["level", "horizon", "window_start", "window_end", "area", "building", "room",
@@ -42,10 +43,11 @@ def analysis_specs() -> list[tuple[str, str, WindowSpec]]:
 
 def mark_arrivals(spark: SparkSession, feed_folder: str, output_root: str, pattern: str | None = None,
                   delay_seconds: int = 3600, max_ahead_seconds: int = 3600, until_done: bool = True,
-                  max_files_per_trigger: int | None = None) -> tuple[ArrivalMarker, StreamingQuery]:
-    """Start the first stage, which decodes the feed once for all outputs."""
+                  max_files_per_trigger: int | None = None,
+                  specs: Sequence[WindowSpec] = ()) -> tuple[ArrivalMarker, StreamingQuery]:
+    """Start the first stage, which decodes the feed once for all outputs and sums it for those in ``specs``."""
     session.prepare(spark)
-    marker = ArrivalMarker(f"{output_root.rstrip('/')}/marking", delay_seconds, max_ahead_seconds)
+    marker = ArrivalMarker(f"{output_root.rstrip('/')}/marking", delay_seconds, max_ahead_seconds, specs)
     writer = (measure_stream(spark, feed_folder, pattern, max_files_per_trigger).writeStream
               .queryName("windows_marking").foreachBatch(marker.process)
               .option("checkpointLocation", f"{marker.root}/checkpoint"))
@@ -54,11 +56,11 @@ def mark_arrivals(spark: SparkSession, feed_folder: str, output_root: str, patte
 
 def start_outputs(spark: SparkSession, output_root: str, specs: list[WindowSpec], delay_seconds: int = 3600,
                   until_done: bool = True) -> list[StreamingQuery]:
-    """Start one query per output over the stamped readings, each with its own checkpoint and table."""
+    """Start one query per output over its panes, each with its own checkpoint and table."""
     root = output_root.rstrip("/")
-    marked = marked_stream(spark, f"{root}/marking")
-    return [append_to(window_means(marked, spec, delay_seconds), Endpoint("parquet", {"path": f"{root}/{spec.name}/out"}),
-                      f"{root}/{spec.name}/checkpoint", f"windows_{spec.name}", until_done) for spec in specs]
+    return [append_to(sliding_means(pane_stream(spark, f"{root}/marking", spec), spec, delay_seconds),
+                      Endpoint("parquet", {"path": f"{root}/{spec.name}/out"}), f"{root}/{spec.name}/checkpoint",
+                      f"windows_{spec.name}", until_done) for spec in specs]
 
 
 def await_outputs(spark: SparkSession, queries: list[StreamingQuery]) -> None:
@@ -84,12 +86,13 @@ def run(spark: SparkSession, feed_folder: str, output_root: str, pattern: str |
     Unless ``feed_ended``, windows that later readings may still reach stay open;
     called again, the run goes on where it stopped.
     """
+    specs = specs or [s for _, _, s in analysis_specs()]
     marker, marking = mark_arrivals(spark, feed_folder, output_root, pattern, delay_seconds,
-                                    max_files_per_trigger=max_files_per_trigger)
+                                    max_files_per_trigger=max_files_per_trigger, specs=specs)
     await_outputs(spark, [marking])
     if feed_ended:
         marker.close(spark)
-    await_outputs(spark, start_outputs(spark, output_root, specs or [s for _, _, s in analysis_specs()], delay_seconds))
+    await_outputs(spark, start_outputs(spark, output_root, specs, delay_seconds))
 
 
 def output(spark: SparkSession, output_root: str, spec: WindowSpec) -> DataFrame:
@@ -115,9 +118,10 @@ def main(argv: list[str]) -> None:
         raise SystemExit("usage: analysis <master> <feed_folder> <output_root>")
     master, feed, out = argv[0], argv[1], argv[2]
     spark = session.build_session(master, "window-analysis")
-    _, marking = mark_arrivals(spark, feed, out, until_done=False)
+    specs = [s for _, _, s in analysis_specs()]
+    _, marking = mark_arrivals(spark, feed, out, until_done=False, specs=specs)
     marking.processAllAvailable()  # so that the outputs find a table to read
-    await_outputs(spark, [marking, *start_outputs(spark, out, [s for _, _, s in analysis_specs()], until_done=False)])
+    await_outputs(spark, [marking, *start_outputs(spark, out, specs, until_done=False)])
 
 
 if __name__ == "__main__":
