@@ -97,26 +97,31 @@ class ArrivalMarker:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = decode.classify_records(batch).persist()
-        publish_batch(records.where(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS),
+        rejected = F.col("reason").isNotNull()
+        records = decode.classify_records(batch).withColumns(  # a reading needs its text no more
+            {c: F.when(rejected, F.col(c)) for c in ("key", "value")}).persist()
+        publish_batch(records.where(rejected).select(*decode.REJECT_COLUMNS),
                       f"{self.root}/rejects", batch_id)
         before = published(spark, f"{self.root}/seen", batch_id - 1, "latest timestamp")
         seen = before.first()[0] if before else None
-        readings = records.where(F.col("reason").isNull()).select(*decode.READING_COLUMNS)
+        readings = records.where(~rejected).select(*decode.READING_COLUMNS)
         marked = quality.arrival_watermarks(readings, self.delay, self.max_ahead, seen_before=seen)
         publish_batch(marked.select(*decode.READING_COLUMNS, "watermark"), f"{self.root}/marked", batch_id)
         written = published(spark, f"{self.root}/marked", batch_id, MARKED_SCHEMA)
         publish_batch(written.agg(F.greatest(F.max("event_ts"), F.lit(seen).cast("timestamp")).alias("latest")),
                       f"{self.root}/seen", batch_id)
         records.unpersist()
-        finest = None  # the first panes, from which coarser ones are summed
+        self._sum_panes(written, batch_id)
+
+    def _sum_panes(self, marked: DataFrame, batch_id: int) -> None:
+        """Publish the panes of every output, each summed from the coarsest earlier ones that fit into them."""
+        done: list[WindowSpec] = []
         for spec in sorted(self.specs, key=lambda s: (-len(s.keys), s.pane)):
-            path = f"{self.root}/panes/{spec.name}"
-            fits = finest is not None and set(spec.keys) <= set(finest.keys) and spec.pane % finest.pane == 0
-            source = published(spark, f"{self.root}/panes/{finest.name}", batch_id, PANE_SCHEMA) if fits \
-                else _single_panes(written)
-            publish_batch(_panes(source, spec), path, batch_id)
-            finest = finest or spec
+            fitting = [d for d in done if set(spec.keys) <= set(d.keys) and spec.pane % d.pane == 0]
+            source = published(marked.sparkSession, f"{self.root}/panes/{fitting[-1].name}", batch_id, PANE_SCHEMA) \
+                if fitting else _single_panes(marked)
+            publish_batch(_panes(source, spec), f"{self.root}/panes/{spec.name}", batch_id)
+            done.append(spec)
 
     def close(self, spark: SparkSession) -> None:
         """End the feed for good: one last row, which no output shows, lets every open window close."""
